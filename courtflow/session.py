@@ -8,6 +8,7 @@ laptop) choose one and pass it in through :func:`ensure_work_dir`.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -74,3 +75,17 @@ def work_path(spark: SparkSession, name: str) -> str:
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; call ensure_work_dir first")
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def work_root(spark: SparkSession) -> str:
+    """The folder jobs write their tables under.
+
+    On a cluster this is ``spark.checkpoint.dir`` and must be set.  A local
+    session without it gets a fresh folder of its own (one per session).
+    """
+    current = checkpoint_dir(spark)
+    if current:
+        return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
+    return ensure_work_dir(spark, tempfile.mkdtemp(prefix="courtflow-"))
