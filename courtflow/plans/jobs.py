@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from courtflow.operators import analysis as an
 from courtflow.operators import events as ev
 from courtflow.operators import lineups as lu
+from courtflow.operators import quality
 from courtflow.operators import stints as st
 from courtflow.plans.pipeline import Pipeline, player_event_table
 from courtflow.session import apply_settings, work_path, work_root
@@ -49,6 +50,53 @@ def write_and_read(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -
     return spark.read.parquet(path).select(*df.columns)
 
 
+# -- checks of the raw feed ---------------------------------------------------
+
+def quarantine_play_by_play(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Split the raw feed by the feed rules.
+
+    Offending rows, each with the first rule it breaks, are written to a
+    quarantine table (read back and returned second); the rows breaking no
+    rule are returned first, unchanged, for the pipeline to read.
+    """
+    apply_settings(spark)
+    work_root(spark)
+    passed, quarantined = quality.split_valid(tables.read_play_by_play(spark, root))
+    return passed, write_and_read(quarantined, "quarantine_play_by_play")
+
+
+def validate_play_by_play(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered raw rows that break a feed rule, with the first rule broken."""
+    _, quarantined = quarantine_play_by_play(spark, root)
+    return quarantined.select("game_id", "ingest_seq", "rule")
+
+
+def validate_game_logs(spark: SparkSession, root: str) -> DataFrame:
+    return quality.validate_game_logs(tables.read_game_logs(spark, root))
+
+
+def correction_log(spark: SparkSession, root: str) -> DataFrame:
+    return quality.correction_log(tables.read_play_by_play(spark, root))
+
+
+def duplicate_delivery_audit(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_delivery_audit(tables.read_play_by_play(spark, root))
+
+
+def late_arrival_report(spark: SparkSession, root: str, lateness_secs: int = 300) -> DataFrame:
+    return quality.late_arrival_report(tables.read_play_by_play(spark, root), lateness_secs)
+
+
+def table_summary(spark: SparkSession, root: str,
+                  names: Sequence[str] = ("play_by_play", "game_logs", "players")) -> DataFrame:
+    """Row count and, per column, type, NULLs and distinct values of each table."""
+    summaries = [quality.table_summary(tables.read_table(spark, root, n), n) for n in names]
+    result = summaries[0]
+    for more in summaries[1:]:
+        result = result.unionByName(more)
+    return result
+
+
 # -- games and cleaned events -------------------------------------------------
 
 def resolve_games(spark: SparkSession, root: str) -> DataFrame:
