@@ -8,6 +8,8 @@ keyword arguments; the pipeline jobs cover every game in the tables.
 
 from __future__ import annotations
 
+import hashlib
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,7 @@ from courtflow.operators import events as ev
 from courtflow.operators import lineups as lu
 from courtflow.operators import quality
 from courtflow.operators import stints as st
+from courtflow.plans import storage
 from courtflow.plans.pipeline import Pipeline, player_event_table
 from courtflow.session import apply_settings, work_path, work_root
 from courtflow.sources import tables
@@ -329,3 +332,42 @@ def player_photo_lookup(spark: SparkSession, root: str,
     else:
         wanted = spark.createDataFrame([(n,) for n in names], "name string")
     return an.player_photo_lookup(tables.read_players(spark, root), wanted)
+
+
+# -- stored tables ------------------------------------------------------------
+
+def table_location(spark: SparkSession, name: str, root: str) -> str:
+    """Folder of a stored table under the work folder, one per input folder,
+    so tables built from different inputs never mix."""
+    digest = hashlib.sha1(os.path.abspath(root).encode("utf-8")).hexdigest()[:12]
+    return f"{work_root(spark).rstrip('/')}/tables/{name}-{digest}"
+
+
+def materialize_player_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Player-play rows of every game stored by season and read back."""
+    p = pipeline(spark, root)
+    return storage.materialize_player_plays(p, table_location(spark, "player_plays", root))
+
+
+def season_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """The stored player-play table built season by season, resuming after a stop."""
+    apply_settings(spark)
+    return storage.season_backfill(tables.read_play_by_play(spark, root),
+                                   tables.read_game_logs(spark, root),
+                                   table_location(spark, "player_plays_by_season", root))
+
+
+def append_new_games(spark: SparkSession, root: str) -> DataFrame:
+    """Add the player-play rows of games not yet stored; stored games stay."""
+    apply_settings(spark)
+    return storage.append_new_games(tables.read_play_by_play(spark, root),
+                                    tables.read_game_logs(spark, root),
+                                    table_location(spark, "player_plays_appended", root))
+
+
+def event_store_merge(spark: SparkSession, root: str, batches: int = 4) -> DataFrame:
+    """Cleaned events kept by upserting raw batches into a keyed store."""
+    apply_settings(spark)
+    return storage.event_store_merge(tables.read_play_by_play(spark, root),
+                                     tables.read_game_logs(spark, root),
+                                     table_location(spark, "event_store", root), batches)
