@@ -13,7 +13,8 @@ from functools import lru_cache
 from pathlib import Path
 
 SQL_DIRS = [Path(__file__).resolve().parent.parent / "operators",
-            Path(__file__).resolve().parent.parent / "sources"]
+            Path(__file__).resolve().parent.parent / "sources",
+            Path(__file__).resolve().parent.parent / "streaming"]
 
 
 @lru_cache(maxsize=None)
