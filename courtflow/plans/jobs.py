@@ -19,6 +19,7 @@ from courtflow.operators import analysis as an
 from courtflow.operators import events as ev
 from courtflow.operators import lineups as lu
 from courtflow.operators import quality
+from courtflow.operators import stats
 from courtflow.operators import stints as st
 from courtflow.plans import storage
 from courtflow.plans.pipeline import Pipeline, player_event_table
@@ -371,3 +372,53 @@ def event_store_merge(spark: SparkSession, root: str, batches: int = 4) -> DataF
     return storage.event_store_merge(tables.read_play_by_play(spark, root),
                                      tables.read_game_logs(spark, root),
                                      table_location(spark, "event_store", root), batches)
+
+
+# -- statistics of the plots ----------------------------------------------------
+
+MEAN_COLUMNS = [f"mean_{m}" for m in stats.MEASURES]
+
+
+def _stint_points(profile: DataFrame, stint_limit: int) -> DataFrame:
+    rows = profile.where((F.col("stint") < stint_limit) & F.col("minute_cat").isNotNull())
+    return stats.measures_long(rows, ["player", "stint"], "minute_cat")
+
+
+def smooth_trend(spark: SparkSession, root: str, stint_limit: int = 6) -> DataFrame:
+    """Local quadratic trend of each stint's minute profile per player and measure."""
+    points = _stint_points(stint_minute_profile(spark, root), stint_limit)
+    return stats.smooth_trend(points, ["player", "stint", "measure"])
+
+
+def on_court_trend(spark: SparkSession, root: str, stint_limit: int = 6) -> DataFrame:
+    """The same trend over the on-court stint-minute profiles."""
+    points = _stint_points(on_court_stint_profile(spark, root), stint_limit)
+    return stats.smooth_trend(points, ["player", "stint", "measure"])
+
+
+def smooth_band(spark: SparkSession, root: str, stint_limit: int = 6,
+                level: float = 0.95) -> DataFrame:
+    """Standard error and confidence ribbon around each stint-minute trend."""
+    points = _stint_points(stint_minute_profile(spark, root), stint_limit)
+    return stats.smooth_band(points, ["player", "stint", "measure"], level=level)
+
+
+def game_fatigue_trend(spark: SparkSession, root: str, lo: float = 0.0,
+                       hi: float = 3.0) -> DataFrame:
+    """Trend by active minute of the game, inputs and fit squeezed into [lo, hi]."""
+    profile = stats.clamp_columns(game_minute_profile(spark, root), MEAN_COLUMNS, lo, hi)
+    points = stats.measures_long(profile, ["player"], "total_minutes_game")
+    trend = stats.smooth_trend(points, ["player", "measure"])
+    return stats.clamp_columns(trend, ["fitted"], lo, hi)
+
+
+def clamp_values(spark: SparkSession, root: str, lo: float = 0.0, hi: float = 3.0) -> DataFrame:
+    """Game-minute profile with every mean moved into [lo, hi]."""
+    return stats.clamp_columns(game_minute_profile(spark, root), MEAN_COLUMNS, lo, hi)
+
+
+def value_density(spark: SparkSession, root: str, points: int = 512) -> DataFrame:
+    """Violin densities of minute points per player and focus combination."""
+    scored = combination_scoring_trimmed(spark, root)
+    return stats.value_density(scored, ["player", "combination"], "total_pts_scored",
+                               scale_by=["player"], points=points)
