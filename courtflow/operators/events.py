@@ -50,7 +50,8 @@ def games_for_teams(games: DataFrame, teams: Sequence[str], seasons: Sequence[in
                        & (in_values("home_team", teams) | in_values("away_team", teams)))
 
 
-def clean_events(play_by_play: DataFrame, games: DataFrame) -> DataFrame:
+def clean_events(play_by_play: DataFrame, games: DataFrame,
+                 partitions: int | None = None) -> DataFrame:
     """Deduplicate raw deliveries and number events in arrival order.
 
     Per (game, raw event number) the delivery with the smallest ``ingest_seq``
@@ -61,9 +62,14 @@ def clean_events(play_by_play: DataFrame, games: DataFrame) -> DataFrame:
     the clock text is padded to ``MM:SS``.
 
     The raw feed is hash-partitioned by ``game_id`` once here; every later
-    per-game window and join reuses that partitioning.
+    per-game window and join reuses that partitioning.  The number of
+    partitions is explicit (default ``spark.sql.shuffle.partitions``) so that
+    adaptive execution does not merge them: the per-game work grows tenfold
+    when plays are exploded into player rows, after the shuffle sizes are
+    measured.
     """
-    by_game = play_by_play.repartition("game_id")
+    n = partitions or int(play_by_play.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_game = play_by_play.repartition(n, "game_id")
     first_delivery = Window.partitionBy("game_id", "raw_event_no").orderBy("ingest_seq")
     arrival = Window.partitionBy("game_id").orderBy("ingest_seq")
     kept = (by_game

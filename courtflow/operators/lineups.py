@@ -157,9 +157,12 @@ def with_lineups(events: DataFrame, starters_wide: DataFrame, sub_lineups: DataF
     after = sub_lineups.select("game_id", "event_no", F.col("side").alias("_sub_side"),
                                F.col("lineup_after").alias("_after"))
     period = Window.partitionBy("game_id", "period")
-    ordered = period.orderBy("event_no")
-    back = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ahead = ordered.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    back = period.orderBy("event_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Rows before a side's first known lineup take the nearest later one,
+    # which is the first known value of the period: a whole-partition frame
+    # (linear) instead of a current-row-to-end frame (quadratic).
+    whole = period.orderBy("event_no").rowsBetween(Window.unboundedPreceding,
+                                                   Window.unboundedFollowing)
     first = F.col("event_no") == F.min("event_no").over(period)
 
     def side_value(start: str, side: str) -> F.Column:
@@ -175,7 +178,7 @@ def with_lineups(events: DataFrame, starters_wide: DataFrame, sub_lineups: DataF
     for side in ("home", "away"):
         val = F.col(f"_{side}_val")
         fill[f"lineup_{side}"] = F.coalesce(F.last(val, True).over(back),
-                                            F.first(val, True).over(ahead), empty_strings())
+                                            F.first(val, True).over(whole), empty_strings())
     return (filled.withColumns(fill)
             .drop("_home_start", "_away_start", "_sub_side", "_after", "_home_val", "_away_val"))
 

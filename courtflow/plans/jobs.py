@@ -288,7 +288,7 @@ def player_game_totals(spark: SparkSession, root: str) -> DataFrame:
     return an.player_game_totals(minute_box_score(spark, root))
 
 
-def focus_players(p: Pipeline, team: str = HOT_TEAM) -> list[tuple[str, str]]:
+def default_focus(p: Pipeline, team: str = HOT_TEAM) -> list[tuple[str, str]]:
     """Default focus: the team's three most frequent actors, tagged P1..P3."""
     names = an.top_actors(st.index_plays(p.clean), team, 3)
     return list(zip(FOCUS_TAGS, names))
@@ -297,13 +297,13 @@ def focus_players(p: Pipeline, team: str = HOT_TEAM) -> list[tuple[str, str]]:
 def label_combinations(spark: SparkSession, root: str,
                        focus: Sequence[tuple[str, str]] | None = None) -> DataFrame:
     p = pipeline(spark, root)
-    focus = focus or focus_players(p)
+    focus = focus or default_focus(p)
     return an.with_combination(p.plays, focus).select("game_id", "event_no", "combination")
 
 
 def _combination_scoring(spark: SparkSession, root: str, focus, players, by_stint) -> DataFrame:
     p = pipeline(spark, root)
-    focus = focus or focus_players(p)
+    focus = focus or default_focus(p)
     players = players or [name for _, name in focus]
     labelled = an.with_combination(p.player_plays, focus)
     return an.combination_scoring(labelled, players, by_stint=by_stint)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -89,3 +90,21 @@ def work_root(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
     return ensure_work_dir(spark, tempfile.mkdtemp(prefix="courtflow-"))
+
+
+@contextmanager
+def fixed_partitioning(spark: SparkSession):
+    """Plan the enclosed steps without adaptive execution.
+
+    An adaptive plan reports no output partitioning until it has run, so a
+    checkpoint or cache made under it forgets that its rows are already
+    hash-partitioned and every later join re-shuffles them.  Planned without
+    it, the stored frame keeps its partitioning.
+    """
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

@@ -12,11 +12,24 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from courtflow.session import checkpoint_dir
+from courtflow.session import checkpoint_dir, fixed_partitioning
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the shared folder; without one, persist it instead."""
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    """Checkpoint ``df`` to the shared folder; without one, persist it instead.
+
+    The frame is persisted while the checkpoint is written, so the plan runs
+    once: the checkpoint job reads the persisted blocks instead of
+    recomputing them.  Both are planned with a fixed partitioning, so the
+    result keeps its hash partitioning for later joins and windows.
+    """
+    spark = df.sparkSession
+    with fixed_partitioning(spark):
+        if not checkpoint_dir(spark):
+            held = df.persist(StorageLevel.MEMORY_AND_DISK)
+            held.count()
+            return held
+        held = df.persist(StorageLevel.MEMORY_AND_DISK)
+        cut = held.checkpoint(eager=True)
+        held.unpersist()
+    return cut
