@@ -9,9 +9,9 @@
 
 The inputs are profiles (one row per player, stint and minute), already
 aggregated, so every group is small: its x values are minutes of a stint or
-of a game.  The trend and density are plain DataFrame work (a grid explode,
-a join on the group keys, windows and sums); only the ribbon uses NumPy,
-once per small group.
+of a game.  The trend is array expressions over each group's gathered points;
+the density is a grid explode joined with the group's distinct values;
+only the ribbon uses NumPy, once per small group.
 """
 
 from __future__ import annotations
@@ -37,65 +37,73 @@ def measures_long(profile: DataFrame, keys: Sequence[str], x: str,
     return profile.select(*keys, F.col(x).cast("double").alias("x"), F.inline(pairs))
 
 
-def _grid(points: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
-    """``size`` evenly spaced x per group from its min to its max x (one if equal)."""
-    bounds = points.groupBy(*keys).agg(F.count("*").alias("n"), F.min("x").alias("lo"),
-                                       F.max("x").alias("hi"))
-    steps = F.when(F.col("hi") > F.col("lo"), F.lit(size)).otherwise(F.lit(1))
-    with_index = bounds.withColumn("grid_index", F.explode(F.sequence(F.lit(1), steps)))
-    x0 = F.when(F.col("hi") > F.col("lo"),
-                F.col("lo") + (F.col("hi") - F.col("lo")) * (F.col("grid_index") - 1) / (size - 1)
-                ).otherwise(F.col("lo"))
-    return with_index.select(*keys, "n", F.col("grid_index").cast("int"), x0.alias("x0"))
-
-
 def smooth_trend(points: DataFrame, keys: Sequence[str], span: float = 0.75,
                  grid: int = 80) -> DataFrame:
     """Local quadratic fit of ``y`` on ``x`` per group, on an even grid.
 
     ``points`` has the group ``keys``, ``x`` and ``y``; NULL ``y`` is left
-    out.  At grid point x0 the nearest ``q = floor(span * n)`` distances set
-    the radius ``D`` (the q-th smallest), points closer than ``D`` get
-    tricube weights, and the weighted least-squares quadratic in
-    ``x - x0`` gives ``fitted`` at x0.  ``fitted`` is NULL when ``q < 3``,
-    ``D = 0`` or fewer than three distinct x carry weight (a singular fit).
-
-    Per group the join pairs each of the ``grid`` points with the group's
-    data points, a bounded product: x are minutes.
+    out.  The grid has ``grid`` evenly spaced x from the group's min to max
+    (one point if they are equal).  At grid point x0 the nearest
+    ``q = floor(span * n)`` distances set the radius ``D`` (the q-th
+    smallest), points closer than ``D`` get tricube weights, and the
+    weighted least-squares quadratic in ``x - x0`` gives ``fitted`` at x0.
+    ``fitted`` is NULL when ``q < 3``, ``D = 0`` or fewer than three
+    distinct x carry weight (a singular fit).
+
+    A group's points are profile rows, one per minute, so each group's list
+    is bounded by the minute range; it is gathered once per group and every
+    grid point is solved with array expressions, without a join or a sort
+    per grid point.
     """
     keys = list(keys)
-    pts = points.where(F.col("y").isNotNull()).select(*keys, "x", F.col("y").cast("double"))
-    g = _grid(pts, keys, grid)
-    at = keys + ["grid_index"]
-    pairs = g.join(pts, keys).withColumn("dist", F.abs(F.col("x") - F.col("x0")))
-    q = F.floor(F.col("n") * F.lit(span)).cast("int")
-    rank = F.row_number().over(Window.partitionBy(*at).orderBy("dist", "x"))
-    pairs = pairs.withColumn("q", q).withColumn("rk", rank)
-    radius = F.max(F.when(F.col("rk") == F.col("q"), F.col("dist"))).over(Window.partitionBy(*at))
-    pairs = pairs.withColumn("radius", radius)
-    ratio = F.col("dist") / F.col("radius")
-    w = F.when((F.col("radius") > 0) & (F.col("dist") < F.col("radius")),
-               F.pow(1 - F.pow(ratio, 3), 3)).otherwise(F.lit(0.0))
-    u = F.col("x") - F.col("x0")
-    pairs = pairs.withColumn("w", w).withColumn("u", u)
-    wu = F.col("w") * F.col("u")
-    moments = pairs.groupBy(*keys, "grid_index", "x0", "q", "radius").agg(
-        F.sum("w").alias("s0"), F.sum(wu).alias("s1"),
-        F.sum(wu * F.col("u")).alias("s2"), F.sum(wu * F.col("u") ** 2).alias("s3"),
-        F.sum(wu * F.col("u") ** 3).alias("s4"),
-        F.sum(F.col("w") * F.col("y")).alias("t0"), F.sum(wu * F.col("y")).alias("t1"),
-        F.sum(wu * F.col("u") * F.col("y")).alias("t2"),
-        F.count_distinct(F.when(F.col("w") > 0, F.col("x"))).alias("support"))
+    pts = points.where(F.col("y").isNotNull()).select(
+        *keys, F.col("x").cast("double").alias("x"), F.col("y").cast("double").alias("y"))
+    groups = pts.groupBy(*keys).agg(
+        F.collect_list(F.struct("x", "y")).alias("pts"), F.count("*").alias("n"),
+        F.min("x").alias("lo"), F.max("x").alias("hi"))
+    steps = F.when(F.col("hi") > F.col("lo"), F.lit(grid)).otherwise(F.lit(1))
+    at = groups.withColumn("grid_index", F.explode(F.sequence(F.lit(1), steps)))
+    x0 = F.when(F.col("hi") > F.col("lo"),
+                F.col("lo") + (F.col("hi") - F.col("lo")) * (F.col("grid_index") - 1) / (grid - 1)
+                ).otherwise(F.col("lo"))
+    at = at.withColumn("x0", x0).withColumn("q", F.floor(F.col("n") * F.lit(span)).cast("int"))
+    dists = F.array_sort(F.transform("pts", lambda p: F.abs(p["x"] - F.col("x0"))))
+    at = at.withColumn("radius", F.when(F.col("q") >= 1, F.element_at(dists, F.col("q"))))
+
+    def weighted(p):
+        dist = F.abs(p["x"] - F.col("x0"))
+        w = F.when((F.col("radius") > 0) & (dist < F.col("radius")),
+                   F.pow(1 - F.pow(dist / F.col("radius"), 3), 3)).otherwise(F.lit(0.0))
+        return F.struct(p["x"].alias("x"), (p["x"] - F.col("x0")).alias("u"), p["y"].alias("y"),
+                        w.alias("w"))
+
+    at = at.withColumn("wp", F.transform("pts", weighted))
+
+    def total(term) -> F.Column:
+        return F.aggregate("wp", F.lit(0.0), lambda acc, e: acc + term(e))
+
+    moments = at.select(
+        *keys, "grid_index", "x0", "q", "radius",
+        total(lambda e: e["w"]).alias("s0"),
+        total(lambda e: e["w"] * e["u"]).alias("s1"),
+        total(lambda e: e["w"] * e["u"] * e["u"]).alias("s2"),
+        total(lambda e: e["w"] * e["u"] * e["u"] * e["u"]).alias("s3"),
+        total(lambda e: e["w"] * e["u"] * e["u"] * e["u"] * e["u"]).alias("s4"),
+        total(lambda e: e["w"] * e["y"]).alias("t0"),
+        total(lambda e: e["w"] * e["u"] * e["y"]).alias("t1"),
+        total(lambda e: e["w"] * e["u"] * e["u"] * e["y"]).alias("t2"),
+        F.size(F.array_distinct(F.transform(F.filter("wp", lambda e: e["w"] > 0),
+                                            lambda e: e["x"]))).alias("support"))
     s0, s1, s2, s3, s4 = (F.col(c) for c in ("s0", "s1", "s2", "s3", "s4"))
     t0, t1, t2 = F.col("t0"), F.col("t1"), F.col("t2")
 
-    def det3(a, b, c, d, e, f, g_, h, i):
-        return a * (e * i - f * h) - b * (d * i - f * g_) + c * (d * h - e * g_)
+    def det3(a, b, c, d, e, f, g, h, i):
+        return a * (e * i - f * h) - b * (d * i - f * g) + c * (d * h - e * g)
 
     det = det3(s0, s1, s2, s1, s2, s3, s2, s3, s4)
     det_a = det3(t0, s1, s2, t1, s2, s3, t2, s3, s4)
     ok = (F.col("q") >= 3) & (F.col("radius") > 0) & (F.col("support") >= 3) & (det != 0)
-    return moments.select(*keys, "grid_index", F.col("x0").alias("x"),
+    return moments.select(*keys, F.col("grid_index").cast("int"), F.col("x0").alias("x"),
                           F.when(ok, det_a / det).alias("fitted"))
 
 
