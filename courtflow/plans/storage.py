@@ -2,9 +2,10 @@
 
 * :func:`materialize_player_plays` builds every game's player-play rows once
   and stores them partitioned by season; a rerun replaces the whole table.
-* :func:`season_backfill` builds the same table one season at a time; each
-  season becomes visible in one commit that also records it as finished, so
-  a restarted run skips finished seasons.
+* :func:`season_backfill` builds the same table one season at a time from
+  the raw feed staged once by season; each season becomes visible in one
+  commit that also records it as finished, so a restarted run skips
+  finished seasons.
 * :func:`append_new_games` builds only games absent from the table and adds
   them; a rerun with nothing new commits nothing.
 * :func:`event_store_merge` absorbs raw event batches into a store keyed by
@@ -88,38 +89,36 @@ def materialize_player_plays(pipeline: Pipeline, table: str) -> DataFrame:
     return read_player_plays(spark, table)
 
 
-def game_seasons(play_by_play: DataFrame, games: DataFrame) -> list:
-    """Seasons of the games that have events (NULL for games without logs).
-
-    One row per game is aggregated; only the few distinct seasons reach the
-    driver.
-    """
-    ids = play_by_play.select("game_id").distinct()
-    rows = (ids.join(games.select("game_id", SEASON), "game_id", "left")
-            .select(SEASON).distinct().collect())
-    return sorted((r[SEASON] for r in rows), key=lambda v: (v is None, v))
+def stage_by_season(play_by_play: DataFrame, games: DataFrame, table: str) -> str:
+    """Write the raw events once, partitioned by their game's season (NULL
+    for games without logs), into a fresh folder of ``table``."""
+    seasons = games.select("game_id", SEASON)
+    staged = play_by_play.join(seasons, "game_id", "left")
+    return snapshots.write_part(staged, table, "staged-events", SEASON)
 
 
-def _season_games(games: DataFrame, play_by_play: DataFrame, season) -> DataFrame:
-    ids = play_by_play.select("game_id").distinct().join(
-        games.select("game_id", SEASON), "game_id", "left")
-    cond = F.col(SEASON).isNull() if season is None else F.col(SEASON) == season
-    return ids.where(cond).select("game_id")
+STAGED = T.StructType(list(schemas.PLAY_BY_PLAY.fields) + [T.StructField(SEASON, T.IntegerType())])
 
 
 def season_backfill(play_by_play: DataFrame, game_logs: DataFrame, table: str,
                     seasons: Sequence | None = None, stop_after: int | None = None) -> DataFrame:
     """Build the stored player-play table season by season, oldest first.
 
-    Each season's rows go to a fresh folder and become visible in a single
-    commit that also lists the season as finished; a restart skips finished
-    seasons.  ``stop_after`` ends the run after that many seasons, as a
-    stop between seasons would.
+    The raw feed is read once and staged partitioned by season (the staged
+    folder is recorded in a commit, so a restart reuses it); each season
+    then reads only its own partition.  Each season's rows go to a fresh
+    folder and become visible in a single commit that also lists the season
+    as finished; a restart skips finished seasons.  ``stop_after`` ends the
+    run after that many seasons, as a stop between seasons would.
     """
     spark = play_by_play.sparkSession
     games = ev.resolve_games(game_logs)
-    todo = list(seasons) if seasons is not None else game_seasons(play_by_play, games)
     snap = snapshots.latest(spark, table)
+    staged = snap.marks.get("staged_events")
+    if staged is None:
+        staged = stage_by_season(play_by_play, games, table)
+        snap = snapshots.commit(spark, table, snap.replacing([], {"staged_events": staged}))
+    todo = list(seasons) if seasons is not None else _partition_values(spark, staged, SEASON)
     done = snap.marks.get("finished_seasons", [])
     built = 0
     for season in todo:
@@ -127,9 +126,10 @@ def season_backfill(play_by_play: DataFrame, game_logs: DataFrame, table: str,
             continue
         if stop_after is not None and built >= stop_after:
             break
-        wanted = _season_games(games, play_by_play, season)
-        pipeline = Pipeline(play_by_play.join(wanted, "game_id", "left_semi"), games)
-        rows = stored_player_plays(pipeline).select(*STORED_COLUMNS)
+        events = (spark.read.schema(STAGED).option("basePath", staged).parquet(staged)
+                  .where(F.col(SEASON).isNull() if season is None else F.col(SEASON) == season)
+                  .drop(SEASON))
+        rows = stored_player_plays(Pipeline(events, games)).select(*STORED_COLUMNS)
         folder = snapshots.write_part(rows, table, f"season-{season}", SEASON)
         done = done + [season]
         snap = snapshots.commit(spark, table, snap.replacing(

@@ -15,6 +15,11 @@ from courtflow.plans import jobs, reference_sql
 
 CHECKED = [name for name in reference_sql.available() if hasattr(jobs, name)]
 
+# Jobs whose result must equal another relation's SQL.
+EQUAL_TO = {"season_backfill": "materialize_player_plays",
+            "append_new_games": "materialize_player_plays",
+            "event_store_merge": "clean_events"}
+
 
 @pytest.fixture(scope="module", params=["odd", "sf0.01"])
 def table_set(request):
@@ -28,3 +33,11 @@ def test_job_equals_reference_sql(spark, table_set, name):
     actual = spark_rows(getattr(jobs, name)(spark, root))
     expected = duck_rows(con, reference_sql.statement(name))
     assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("name", sorted(EQUAL_TO))
+def test_stored_job_equals_reference_sql(spark, table_set, name):
+    root, con = table_set
+    actual = spark_rows(getattr(jobs, name)(spark, root))
+    expected = duck_rows(con, reference_sql.statement(EQUAL_TO[name]))
+    assert_same_rows(actual, expected)
