@@ -78,22 +78,26 @@ def smooth_trend(points: DataFrame, keys: Sequence[str], span: float = 0.75,
                         w.alias("w"))
 
     at = at.withColumn("wp", F.transform("pts", weighted))
-
-    def total(term) -> F.Column:
-        return F.aggregate("wp", F.lit(0.0), lambda acc, e: acc + term(e))
-
+    names = ("s0", "s1", "s2", "s3", "s4", "t0", "t1", "t2")
+    zero = F.struct(*[F.lit(0.0).alias(n) for n in names])
+
+    def add(acc, e):
+        w, u, y = e["w"], e["u"], e["y"]
+        wu = w * u
+        wuu = wu * u
+        return F.struct((acc["s0"] + w).alias("s0"), (acc["s1"] + wu).alias("s1"),
+                        (acc["s2"] + wuu).alias("s2"), (acc["s3"] + wuu * u).alias("s3"),
+                        (acc["s4"] + wuu * u * u).alias("s4"), (acc["t0"] + w * y).alias("t0"),
+                        (acc["t1"] + wu * y).alias("t1"), (acc["t2"] + wuu * y).alias("t2"))
+
+    # One pass over each grid point's weighted points accumulates all moments.
     moments = at.select(
         *keys, "grid_index", "x0", "q", "radius",
-        total(lambda e: e["w"]).alias("s0"),
-        total(lambda e: e["w"] * e["u"]).alias("s1"),
-        total(lambda e: e["w"] * e["u"] * e["u"]).alias("s2"),
-        total(lambda e: e["w"] * e["u"] * e["u"] * e["u"]).alias("s3"),
-        total(lambda e: e["w"] * e["u"] * e["u"] * e["u"] * e["u"]).alias("s4"),
-        total(lambda e: e["w"] * e["y"]).alias("t0"),
-        total(lambda e: e["w"] * e["u"] * e["y"]).alias("t1"),
-        total(lambda e: e["w"] * e["u"] * e["u"] * e["y"]).alias("t2"),
+        F.aggregate("wp", zero, add).alias("m"),
         F.size(F.array_distinct(F.transform(F.filter("wp", lambda e: e["w"] > 0),
                                             lambda e: e["x"]))).alias("support"))
+    moments = moments.select(*keys, "grid_index", "x0", "q", "radius", "support",
+                             *[F.col(f"m.{n}").alias(n) for n in names])
     s0, s1, s2, s3, s4 = (F.col(c) for c in ("s0", "s1", "s2", "s3", "s4"))
     t0, t1, t2 = F.col("t0"), F.col("t1"), F.col("t2")
 

@@ -18,10 +18,9 @@ from courtflow.session import checkpoint_dir, fixed_partitioning
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` to the shared folder; without one, persist it instead.
 
-    The frame is persisted while the checkpoint is written, so the plan runs
-    once: the checkpoint job reads the persisted blocks instead of
-    recomputing them.  Both are planned with a fixed partitioning, so the
-    result keeps its hash partitioning for later joins and windows.
+    Planned with a fixed partitioning, so the result keeps its hash
+    partitioning for later joins and windows.  The eager checkpoint runs the
+    plan once and writes its partitions as they are computed.
     """
     spark = df.sparkSession
     with fixed_partitioning(spark):
@@ -29,7 +28,4 @@ def cut_lineage(df: DataFrame) -> DataFrame:
             held = df.persist(StorageLevel.MEMORY_AND_DISK)
             held.count()
             return held
-        held = df.persist(StorageLevel.MEMORY_AND_DISK)
-        cut = held.checkpoint(eager=True)
-        held.unpersist()
-    return cut
+        return df.checkpoint(eager=True)
