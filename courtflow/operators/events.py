@@ -63,10 +63,10 @@ def clean_events(play_by_play: DataFrame, games: DataFrame,
 
     The raw feed is hash-partitioned by ``game_id`` once here; every later
     per-game window and join reuses that partitioning.  The number of
-    partitions is explicit (default ``spark.sql.shuffle.partitions``) so that
-    adaptive execution does not merge them: the per-game work grows tenfold
-    when plays are exploded into player rows, after the shuffle sizes are
-    measured.
+    partitions is explicit (default ``spark.sql.shuffle.partitions``; the
+    pipeline sizes it from the input) so that adaptive execution does not
+    merge them: the per-game work grows tenfold when plays are exploded into
+    player rows, after the shuffle sizes are measured.
     """
     n = partitions or int(play_by_play.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     by_game = play_by_play.repartition(n, "game_id")

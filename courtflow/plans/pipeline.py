@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from courtflow.operators import events as ev
 from courtflow.operators import lineups as lu
 from courtflow.operators import stints as st
+from courtflow.session import partitions_for
 from courtflow.sources.store import cut_lineage
 
 
@@ -70,9 +71,10 @@ class Pipeline:
     @cached_property
     def clean(self) -> DataFrame:
         raw = self.play_by_play
+        partitions = partitions_for(raw)
         if self.restrict:
             raw = raw.join(self.games.select("game_id"), "game_id", "left_semi")
-        return cut_lineage(ev.clean_events(raw, self.games))
+        return cut_lineage(ev.clean_events(raw, self.games, partitions))
 
     @cached_property
     def events(self) -> DataFrame:

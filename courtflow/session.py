@@ -108,3 +108,32 @@ def fixed_partitioning(spark: SparkSession):
         yield
     finally:
         spark.conf.set(key, before)
+
+
+# Compressed input bytes per partition of the per-game pipeline.  Exploding
+# plays into player rows multiplies the data about tenfold after the shuffle,
+# so partitions are sized from the input rather than merged adaptively.
+INPUT_BYTES_PER_PARTITION = 64 * 1024 * 1024
+
+
+def input_bytes(df) -> int:
+    """Total size of the files ``df`` scans (file listing only, no data read)."""
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for name in df.inputFiles():
+        path = jvm.org.apache.hadoop.fs.Path(name)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
+
+
+def partitions_for(df, bytes_per_partition: int = INPUT_BYTES_PER_PARTITION) -> int:
+    """Partitions for per-game work over ``df``: one per ``bytes_per_partition``
+    of input, and never fewer than ``spark.sql.shuffle.partitions``."""
+    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = input_bytes(df)
+    except Exception:
+        return floor
+    return max(floor, -(-size // bytes_per_partition))
