@@ -41,3 +41,15 @@ def test_stored_job_equals_reference_sql(spark, table_set, name):
     actual = spark_rows(getattr(jobs, name)(spark, root))
     expected = duck_rows(con, reference_sql.statement(EQUAL_TO[name]))
     assert_same_rows(actual, expected)
+
+
+def test_team_fatigue_profile_with_low_support(spark):
+    """The team's games in one season rarely reach the default support, so the
+    comparison also runs with a minimum of one game."""
+    root = os.path.join(data_root(), "sf0.1")
+    actual = spark_rows(jobs.team_fatigue_profile(spark, root, min_games=1))
+    sql = reference_sql.statement("team_fatigue_profile").replace("HAVING count(*) >= 9",
+                                                                  "HAVING count(*) >= 1")
+    expected = duck_rows(duck(root), sql)
+    assert len(expected) > 100
+    assert_same_rows(actual, expected)
