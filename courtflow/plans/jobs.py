@@ -366,12 +366,18 @@ def append_new_games(spark: SparkSession, root: str) -> DataFrame:
                                     table_location(spark, "player_plays_appended", root))
 
 
-def event_store_merge(spark: SparkSession, root: str, batches: int = 4) -> DataFrame:
-    """Cleaned events kept by upserting raw batches into a keyed store."""
+def event_store_merge(spark: SparkSession, root: str, batches: int = 4,
+                      buckets: int = storage.EVENT_STORE_BUCKETS) -> DataFrame:
+    """Cleaned events kept by upserting raw batches into a keyed store.
+
+    ``buckets`` hash-partitions the store by game; a batch rewrites only the
+    buckets of the games it carries, so larger stores want more buckets.
+    """
     apply_settings(spark)
     return storage.event_store_merge(tables.read_play_by_play(spark, root),
                                      tables.read_game_logs(spark, root),
-                                     table_location(spark, "event_store", root), batches)
+                                     table_location(spark, f"event_store-{buckets}", root),
+                                     batches, buckets=buckets)
 
 
 # -- statistics of the plots ----------------------------------------------------

@@ -165,9 +165,21 @@ def bucket_of(game_id: F.Column, buckets: int = EVENT_STORE_BUCKETS) -> F.Column
     return F.pmod(F.xxhash64(game_id), F.lit(buckets)).cast("int")
 
 
-def read_event_store(spark: SparkSession, table: str) -> DataFrame:
-    """The store's raw rows: one per (game, raw event number), earliest delivery."""
-    return snapshots.read(spark, table, EVENT_STORE, BUCKET).drop(BUCKET)
+def read_event_store(spark: SparkSession, table: str, buckets: Sequence[int] | None = None) -> DataFrame:
+    """The store's raw rows: one per (game, raw event number), earliest delivery.
+
+    With ``buckets``, only those hash buckets are listed and read.
+    """
+    rows = snapshots.read(spark, table, EVENT_STORE, BUCKET)
+    if buckets is not None:
+        rows = rows.where(F.col(BUCKET).isin(list(buckets)))
+    return rows.drop(BUCKET)
+
+
+def touched_buckets(batch: DataFrame, buckets: int = EVENT_STORE_BUCKETS) -> list[int]:
+    """Hash buckets of the games in ``batch`` (at most ``buckets`` values)."""
+    rows = batch.select(bucket_of(F.col("game_id"), buckets).alias(BUCKET)).distinct().collect()
+    return sorted(r[BUCKET] for r in rows)
 
 
 def earliest_delivery(rows: DataFrame) -> DataFrame:
@@ -232,7 +244,8 @@ def batch_rows(play_by_play: DataFrame, lo, hi) -> DataFrame:
 
 
 def event_store_merge(play_by_play: DataFrame, game_logs: DataFrame, table: str,
-                      batches: int = 4, stop_after: int | None = None) -> DataFrame:
+                      batches: int = 4, stop_after: int | None = None,
+                      buckets: int = EVENT_STORE_BUCKETS) -> DataFrame:
     """Absorb the raw feed in ``batches`` consecutive ``received_at`` ranges and
     return the store as cleaned events (numbered and with teams).
 
@@ -249,7 +262,7 @@ def event_store_merge(play_by_play: DataFrame, game_logs: DataFrame, table: str,
     for batch_id, (lo, hi) in enumerate(bounds):
         if stop_after is not None and applied >= stop_after:
             break
-        merge_batch(spark, table, batch_rows(play_by_play, lo, hi), batch_id,
+        merge_batch(spark, table, batch_rows(play_by_play, lo, hi), batch_id, buckets,
                     marks={"batch_bounds": bounds})
         applied += 1
     return ev.clean_events(read_event_store(spark, table), ev.resolve_games(game_logs))

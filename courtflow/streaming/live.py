@@ -104,7 +104,8 @@ def on_court_stream(feed: DataFrame, game_logs: DataFrame, store: str, out: str,
 
     A micro-batch is merged into the event store, then only the games it
     touched are rebuilt from the store (so late rows re-run their game's
-    lineups) and appended under the batch id.  The result is each game's
+    lineups), reading only those games' hash buckets, and appended under
+    the batch id.  The result is each game's
     row from its latest batch.
     """
     spark = game_logs.sparkSession
@@ -116,7 +117,8 @@ def on_court_stream(feed: DataFrame, game_logs: DataFrame, store: str, out: str,
         if batch_id <= snap.marks.get("applied_batch", -1):
             return
         touched = batch.select("game_id").distinct()
-        events = storage.read_event_store(spark, store).join(touched, "game_id", "left_semi")
+        events = (storage.read_event_store(spark, store, storage.touched_buckets(batch))
+                  .join(touched, "game_id", "left_semi"))
         rows = current_lineups(events, games).withColumn(BATCH, F.lit(batch_id).cast("long"))
         folder = snapshots.write_part(rows, out, f"batch-{batch_id}", BATCH)
         snapshots.commit(spark, out, snap.replacing([Part(folder, [batch_id])],
