@@ -141,3 +141,29 @@ def minute_bucket_coverage(player_plays: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("rows"),
                  F.count_distinct("player").alias("players"),
                  F.count_distinct("game_id").alias("games")))
+
+
+def five_man_unit_scoring(runs: DataFrame, games: DataFrame) -> DataFrame:
+    """Scoring of each team's five-player unit over all games.
+
+    ``runs`` is :func:`lineup_stint_scoring` output (one row per ten-player
+    run); each run counts once for the home five (points for = home points)
+    and once for the away five (points for = away points).  Per (team,
+    unit): games, runs, plays, points for and against, and the margin per
+    100 plays.  Units are sorted name arrays; teams come from ``games``.
+    """
+    sides = runs.join(games.select("game_id", "home_team", "away_team"), "game_id", "left")
+    both = sides.select("game_id", F.inline(F.array(
+        F.struct(F.col("home_team").alias("team"), F.col("lineup_home").alias("unit"),
+                 F.col("plays").alias("plays"), F.col("home_points").alias("points_for"),
+                 F.col("away_points").alias("points_against")),
+        F.struct(F.col("away_team").alias("team"), F.col("lineup_away").alias("unit"),
+                 F.col("plays").alias("plays"), F.col("away_points").alias("points_for"),
+                 F.col("home_points").alias("points_against")))))
+    return (both.groupBy("team", "unit")
+            .agg(F.count_distinct("game_id").alias("games"), F.count("*").alias("runs"),
+                 F.sum("plays").alias("plays"), F.sum("points_for").alias("points_for"),
+                 F.sum("points_against").alias("points_against"))
+            .withColumn("margin_per_100",
+                        F.try_divide(100.0 * (F.col("points_for") - F.col("points_against")),
+                                     F.col("plays").cast("double"))))

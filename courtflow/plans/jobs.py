@@ -205,6 +205,12 @@ def lineup_stint_scoring(spark: SparkSession, root: str) -> DataFrame:
     return st.lineup_stint_scoring(pipeline(spark, root).plays)
 
 
+def five_man_unit_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Points for and against per team and five-player unit over all games."""
+    p = pipeline(spark, root)
+    return st.five_man_unit_scoring(st.lineup_stint_scoring(p.plays), p.games)
+
+
 def explode_players(spark: SparkSession, root: str) -> DataFrame:
     return st.explode_players(pipeline(spark, root).plays).select(
         "game_id", "event_no", "play_no", "side", "player")
