@@ -167,3 +167,46 @@ def five_man_unit_scoring(runs: DataFrame, games: DataFrame) -> DataFrame:
             .withColumn("margin_per_100",
                         F.try_divide(100.0 * (F.col("points_for") - F.col("points_against")),
                                      F.col("plays").cast("double"))))
+
+
+def on_off_margin(player_plays: DataFrame, plays: DataFrame, games: DataFrame) -> DataFrame:
+    """A team's scoring with each player on court versus off court, per season.
+
+    Over plays (events with an acting player): for each (season, team,
+    player) the plays, points for and against while the player is on court,
+    the same with the player off court (the team's totals minus the on-court
+    part), and the margin per 100 plays of each.  Team totals and on-court
+    sums are both plain aggregates, so a team with many games adds partial
+    sums, not rows, to the shuffle.
+    """
+    season = games.select("game_id", "season")
+    home = F.col("side") == "Home"
+    on = (player_plays.join(season, "game_id", "left")
+          .select("season", F.when(home, F.col("home_team")).otherwise(F.col("away_team")).alias("team"),
+                  "player",
+                  F.when(home, F.col("shot_home")).otherwise(F.col("shot_away")).alias("pf"),
+                  F.when(home, F.col("shot_away")).otherwise(F.col("shot_home")).alias("pa"))
+          .groupBy("season", "team", "player")
+          .agg(F.count("*").alias("plays_on"), F.sum("pf").cast("long").alias("for_on"),
+               F.sum("pa").cast("long").alias("against_on")))
+    team_rows = plays.join(season, "game_id", "left").select("season", F.inline(F.array(
+        F.struct(F.col("home_team").alias("team"), F.col("shot_home").alias("pf"),
+                 F.col("shot_away").alias("pa")),
+        F.struct(F.col("away_team").alias("team"), F.col("shot_away").alias("pf"),
+                 F.col("shot_home").alias("pa")))))
+    totals = (team_rows.groupBy("season", "team")
+              .agg(F.count("*").alias("plays_all"), F.sum("pf").cast("long").alias("for_all"),
+                   F.sum("pa").cast("long").alias("against_all")))
+    both = on.join(totals, [on["season"].eqNullSafe(totals["season"]),
+                            on["team"].eqNullSafe(totals["team"])], "left").select(
+        on["season"], on["team"], "player", "plays_on", "for_on", "against_on",
+        (F.col("plays_all") - F.col("plays_on")).alias("plays_off"),
+        (F.col("for_all") - F.col("for_on")).alias("for_off"),
+        (F.col("against_all") - F.col("against_on")).alias("against_off"))
+
+    def per_100(pf: str, pa: str, n: str) -> F.Column:
+        return F.try_divide(100.0 * (F.col(pf) - F.col(pa)), F.col(n).cast("double"))
+
+    return (both.withColumn("margin_on_per_100", per_100("for_on", "against_on", "plays_on"))
+            .withColumn("margin_off_per_100", per_100("for_off", "against_off", "plays_off"))
+            .withColumn("on_off_diff", F.col("margin_on_per_100") - F.col("margin_off_per_100")))

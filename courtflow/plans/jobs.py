@@ -211,6 +211,12 @@ def five_man_unit_scoring(spark: SparkSession, root: str) -> DataFrame:
     return st.five_man_unit_scoring(st.lineup_stint_scoring(p.plays), p.games)
 
 
+def on_off_margin(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's team margin per 100 plays on court and off court, per season."""
+    p = pipeline(spark, root)
+    return st.on_off_margin(p.player_plays, p.plays, p.games)
+
+
 def explode_players(spark: SparkSession, root: str) -> DataFrame:
     return st.explode_players(pipeline(spark, root).plays).select(
         "game_id", "event_no", "play_no", "side", "player")
