@@ -12,7 +12,8 @@ from courtflow.plans import jobs
 PLANNED = ["attach_lineups", "player_stints", "minute_box_score", "on_court_minute_box_score",
            "stint_minute_profile", "game_minute_profile", "lineup_stint_scoring",
            "combination_scoring", "adjusted_score", "minute_bucket_coverage", "smooth_trend",
-           "value_density", "correction_log", "duplicate_delivery_audit", "validate_game_logs"]
+           "value_density", "correction_log", "duplicate_delivery_audit", "validate_game_logs",
+           "five_man_unit_scoring", "on_off_margin"]
 
 
 def plan_of(df) -> str:
