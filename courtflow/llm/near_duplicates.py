@@ -23,13 +23,22 @@ from courtflow.llm.components import connected_components
 from courtflow.llm.text_arrays import LOWER, group_starts, mix, slices, span_hashes, word_spans
 from courtflow.sources.tables import table_path
 
-PERMUTATIONS, ROWS_PER_BAND = 50, 5
-BANDS = 2 * PERMUTATIONS // ROWS_PER_BAND
+PERMUTATIONS = 128
+MISSED = 1e-4                  # most likely share of links at the limit that no band finds
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, PERMUTATIONS, dtype=np.uint64) | np.uint64(1)
 # A slice has at most 4096 texts, so a text number and 52 bits of a shingle sort as one integer.
 TEXT_BITS = 12
 
 
+def band_rows(percent: int) -> int:
+    """The most signature values per band that still miss no more than ``MISSED``
+    of the pairs right at the similarity limit.  Longer bands keep texts apart
+    that only share a common passage."""
+    def missed(rows: int) -> float:
+        return (1 - (percent / 100) ** rows) ** (2 * PERMUTATIONS // rows)
+    return max((rows for rows in range(1, 33) if missed(rows) <= MISSED), default=1)
+
+
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text, ordered by text and value, and where
     each text begins.  A text with fewer than ``words`` words is one shingle;
@@ -57,7 +66,9 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.
     return keys & np.uint64((1 << (64 - TEXT_BITS)) - 1), bounds
 
 
-def _signatures(words: int):
+def _signatures(words: int, rows: int):
+    n_bands = 2 * PERMUTATIONS // rows
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), (1 << TEXT_BITS) - 1):
@@ -75,11 +86,11 @@ def _signatures(words: int):
                             values[:, PERMUTATIONS + i] = np.maximum.reduceat(permuted, begin)
                         digest[filled, 0] = np.add.reduceat(mix(shingles), begin)
                         digest[filled, 1] = np.add.reduceat(mix(shingles + np.uint64(1)), begin)
-                    bands = np.zeros((len(filled), BANDS), np.uint64)
-                    for row in range(ROWS_PER_BAND):
-                        bands = mix(bands * np.uint64(3) + values[:, row::ROWS_PER_BAND])
+                    bands = np.zeros((len(filled), n_bands), np.uint64)
+                    for row in range(rows):
+                        bands = mix(bands * np.uint64(3) + values[:, row:n_bands * rows:rows])
                     lists = pa.ListArray.from_arrays(
-                        pa.array(np.append(0, np.cumsum((sizes > 0) * BANDS)).astype(np.int32)),
+                        pa.array(np.append(0, np.cumsum((sizes > 0) * n_bands)).astype(np.int32)),
                         pa.array(bands.ravel().view(np.int64)))
                     yield pa.RecordBatch.from_arrays(
                         [part.column("doc_id"), pa.array(sizes.astype(np.int64)), pa.array(digest[:, 0].view(np.int64)),
@@ -128,7 +139,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     shingles and no links.  Rows that repeat an id count as one document.
     """
     signed = (docs.select("doc_id", "text").mapInArrow(
-        _signatures(words), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>").checkpoint())
+        _signatures(words, band_rows(percent)), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>").checkpoint())
     filled = signed.where(F.col("n_shingles") > 0)
     classes = filled.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("class"))
     members = (filled.join(classes, ["set_a", "set_b", "n_shingles"]).select("doc_id", "class", "n_shingles", "bands")
