@@ -24,7 +24,7 @@ from courtflow.llm.text_arrays import LOWER, group_starts, mix, slices, span_has
 from courtflow.sources.tables import table_path
 
 PERMUTATIONS = 128
-MISSED = 1e-4                  # most likely share of links at the limit that no band finds
+MISSED = 1e-4                  # largest share of links right at the limit that no band finds
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, PERMUTATIONS, dtype=np.uint64) | np.uint64(1)
 # A slice has at most 4096 texts, so a text number and 52 bits of a shingle sort as one integer.
 TEXT_BITS = 12

@@ -16,7 +16,7 @@ mostly share their anchor; the bytes they span together are a context.
    by then start with the same window; all but the first are repeats.
 3. The repeats are cut out of the texts.
 
-A context that one task meets several times is sent once; its later copies are
+Of equal contexts only the first takes part in a transform; the later copies are
 repeats already.  That keeps passages that very many texts share small.
 """
 
@@ -39,7 +39,7 @@ PIECE = 32
 POSITION_BITS = np.uint64(30)
 GROUP_BYTES = 2 << 20          # text per group of anchors
 MIN_GROUPS = 256
-TRANSFORM_BYTES = 4 << 20      # contexts in one transform
+TRANSFORM_BYTES = 1 << 19      # contexts in one transform
 _BYTES = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 
 
@@ -275,7 +275,16 @@ def _find_repeats(length: int) -> Callable[[pa.Table], pa.Table]:
         first, size = _unpacked(group["first"], np.int32), _unpacked(group["size"], np.int32).astype(np.int64)
         data = _unpacked(group["bytes"], np.uint8)
         at = np.cumsum(size) - size
-        part = anchor % np.uint64(max(1, -(-len(data) // TRANSFORM_BYTES)))
+        # Copies that different tasks sent are repeats too; the first one stays.
+        order = np.lexsort((first, doc))
+        _, lead = np.unique(span_hashes(data, at, at + size)[order], return_index=True)
+        new = np.zeros(len(order), bool)
+        new[order[lead]] = True
+        docs.append(doc[~new])
+        starts.append(first[~new])
+        ends.append(first[~new] + size[~new])
+        anchor, doc, first, size, at = anchor[new], doc[new], first[new], size[new], at[new]
+        part = anchor % np.uint64(max(1, -(-int(size.sum()) // TRANSFORM_BYTES)))
         for number in np.unique(part):
             # In document order, so that the first place in the string is the first in the table.
             own = np.flatnonzero(part == number)
@@ -345,11 +354,12 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, with_text: bool = True
     left whole.
     """
     # Both joins below read the same columns, so that they share one shuffle of the texts.
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"),
+    every = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"),
                         *([F.struct(*other).alias("other")] if other else []))
+    texts = every.where(F.col("doc_id").isNotNull())
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(MIN_GROUPS, -(-size // GROUP_BYTES))
-    anchors = (texts.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
+    anchors = (texts.select("doc_id", "text")
                .mapInArrow(_find_anchors(length, buckets), ANCHORS))
     again = (anchors.groupBy("bucket").applyInArrow(_match_anchors, "doc_id long, first binary")
              .groupBy("doc_id").agg(F.collect_list("first").alias("firsts")))
@@ -360,7 +370,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, with_text: bool = True
                                 + (", kept_text string" if with_text else ""))
     if other:
         result.add(texts.schema["other"])
-    return texts.join(repeats, "doc_id", "left").mapInArrow(_cut(with_text, bool(other)), result)
+    nothing = F.lit(None).cast("array<binary>")
+    return (texts.join(repeats, "doc_id", "left")
+            .unionByName(every.where(F.col("doc_id").isNull()).withColumns({"starts": nothing, "ends": nothing}))
+            .mapInArrow(_cut(with_text, bool(other)), result))
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
