@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtflow.llm.storage import stored
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(``node``, ``component``) for every node of ``links`` (``a``, ``b``), the
@@ -16,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     the rounds end when no link changes.
     """
     links = (links.where(F.col("a") != F.col("b"))
-             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint())
+             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().transform(stored))
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
@@ -26,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = small.groupBy("a").agg(F.min("b").alias("least"))
         after = (small.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
                  .unionByName(least.select("a", F.col("least").alias("b")))
-                 .where(F.col("a") != F.col("b")).distinct().checkpoint())
+                 .where(F.col("a") != F.col("b")).distinct().transform(stored))
         if after.count() == links.count() and after.exceptAll(links).isEmpty():
             break
         links = after

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtflow.llm.components import connected_components
+from courtflow.llm.storage import stored
 from courtflow.sources.tables import table_path
 
 SHARD = 1500                   # vectors a shard should hold without the overlap
@@ -258,18 +259,18 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98, overlap: int = OVERLA
     usable_rows = rows.where(F.coalesce(usable, F.lit(False)))
     # Equal vectors become one node, named after the smallest id among them.
     nodes = (usable_rows.groupBy("label", "embedding")
-             .agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("weight")).checkpoint())
+             .agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("weight")).transform(stored))
     centres = _centres(nodes)
     while True:
-        placed = _shards(nodes, centres, overlap).checkpoint()
+        placed = _shards(nodes, centres, overlap).transform(stored)
         near = (placed.groupBy("label", "shard").applyInArrow(_adjacency, "label int, node long, near array<long>")
-                .groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")).checkpoint())
+                .groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")).transform(stored))
         # A region is a shard and the neighbours that its members have in other shards.
         steps = (placed.where("home").join(near, "node").select("label", "shard", F.explode("near").alias("node")).distinct()
                  .join(nodes.drop("label"), "node").withColumn("home", F.lit(False)))
         region = placed.unionByName(steps).join(near, "node")
         found = (region.groupBy("label", "shard").applyInArrow(_search(cosine), "node long, links long, root long")
-                 .checkpoint())
+                 .transform(stored))
         links = found.where(F.col("links").isNotNull()).select("node", "links")
         if overlap >= 4 * OVERLAP or _audit(nodes, links, cosine) >= RECALL:
             break

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtflow.llm.components import connected_components
+from courtflow.llm.storage import stored
 from courtflow.llm.text_arrays import LOWER, group_starts, mix, slices, span_hashes, word_spans
 from courtflow.sources.tables import table_path
 
@@ -126,7 +127,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> D
     texts = docs.select("doc_id", "text")
     return (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-            .select("a", "b", "text_a", "text_b").mapInArrow(_similar(words, percent), "a long, b long").checkpoint())
+            .select("a", "b", "text_a", "text_b").mapInArrow(_similar(words, percent), "a long, b long").transform(stored))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -139,15 +140,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     shingles and no links.  Rows that repeat an id count as one document.
     """
     signed = (docs.select("doc_id", "text").mapInArrow(
-        _signatures(words, band_rows(percent)), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>").checkpoint())
+        _signatures(words, band_rows(percent)), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>").transform(stored))
     filled = signed.where(F.col("n_shingles") > 0)
     classes = filled.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("class"))
     members = (filled.join(classes, ["set_a", "set_b", "n_shingles"]).select("doc_id", "class", "n_shingles", "bands")
-               .checkpoint())
+               .transform(stored))
     buckets = (members.where(F.col("doc_id") == F.col("class"))
                .select("class", "n_shingles", F.posexplode("bands").alias("band", "key")).distinct())
     crowded = buckets.groupBy("band", "key").agg(F.min("class").alias("centre"), F.count(F.lit(1)).alias("n"))
-    buckets = buckets.join(crowded.where("n > 1"), ["band", "key"]).checkpoint()
+    buckets = buckets.join(crowded.where("n > 1"), ["band", "key"]).transform(stored)
     # Each class is compared with the centre that shares most of its bands.
     stars = (buckets.where(F.col("class") != F.col("centre")).groupBy("class", "centre").count()
              .groupBy("class").agg(F.max_by("centre", F.struct("count", -F.col("centre"))).alias("b"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtflow.llm.numbering import cells_for, number_rows
+from courtflow.llm.storage import stored
 from courtflow.sources.tables import table_path
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -90,7 +91,7 @@ def pack_documents(docs: DataFrame, length: Column | None = None, key: str = "do
     rows = docs.select(F.col(key).alias("doc_id"), (length if length is not None else word_count())
                        .cast("long").alias("n_tokens"))
     step = F.pow(F.lit(2.0), F.greatest(F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))) - 11, F.lit(0)))
-    rows = rows.withColumn("_cell", (F.ceil(F.col("n_tokens") / step) * step).cast("long")).checkpoint()
+    rows = rows.withColumn("_cell", (F.ceil(F.col("n_tokens") / step) * step).cast("long")).transform(stored)
     histogram = [(r["_cell"], r["n"]) for r in rows.groupBy("_cell").agg(F.count(F.lit(1)).alias("n")).collect()]
     n_rows = sum(n for _, n in histogram)
     ends = bucket_ends(histogram, buckets) or [0]

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtflow.llm.packing import WORD
+from courtflow.llm.storage import stored
 from courtflow.sources.tables import table_path
 
 SYMBOLS = "#*$%&|<>"
@@ -127,7 +128,7 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ``labels`` (``doc_id``, ``quality``) may be empty; then only the base rules
     reject.  Other columns are ignored.
     """
-    measures = with_measures(docs).checkpoint()
+    measures = with_measures(docs).transform(stored)
     cutoffs = proven_cutoffs(measures, labels)
     broken = [F.when((stratum() == level) & (RULES[rule][0] > cutoff), F.lit(rule))
               for (level, rule), cutoff in sorted(cutoffs.items())]
