@@ -151,6 +151,9 @@ def five_man_unit_scoring(runs: DataFrame, games: DataFrame) -> DataFrame:
     and once for the away five (points for = away points).  Per (team,
     unit): games, runs, plays, points for and against, and the margin per
     100 plays.  Units are sorted name arrays; teams come from ``games``.
+
+    Runs where not exactly five of a side's players are known have no unit;
+    ``team_plays_without_unit`` says how many of the team's plays that leaves out.
     """
     sides = runs.join(games.select("game_id", "home_team", "away_team"), "game_id", "left")
     both = sides.select("game_id", F.inline(F.array(
@@ -160,13 +163,16 @@ def five_man_unit_scoring(runs: DataFrame, games: DataFrame) -> DataFrame:
         F.struct(F.col("away_team").alias("team"), F.col("lineup_away").alias("unit"),
                  F.col("plays").alias("plays"), F.col("away_points").alias("points_for"),
                  F.col("home_points").alias("points_against")))))
+    incomplete = F.coalesce(F.size("unit") != 5, F.lit(True))
+    left_out = F.sum(F.when(incomplete, F.col("plays")).otherwise(0)).over(Window.partitionBy("team"))
     return (both.groupBy("team", "unit")
             .agg(F.count_distinct("game_id").alias("games"), F.count("*").alias("runs"),
                  F.sum("plays").alias("plays"), F.sum("points_for").alias("points_for"),
                  F.sum("points_against").alias("points_against"))
             .withColumn("margin_per_100",
                         F.try_divide(100.0 * (F.col("points_for") - F.col("points_against")),
-                                     F.col("plays").cast("double"))))
+                                     F.col("plays").cast("double")))
+            .withColumn("team_plays_without_unit", left_out).where(~incomplete))
 
 
 def on_off_margin(player_plays: DataFrame, plays: DataFrame, games: DataFrame) -> DataFrame:

@@ -119,7 +119,7 @@ class Pipeline:
 
 # The player-play table of the full job, in its stored column order.
 PLAYER_EVENT_COLUMNS = [
-    "game_id", "event_no", "event_type", "action_type", "home_team", "away_team",
+    "game_id", "event_type", "action_type", "home_team", "away_team",
     "team1", "team2", "team3", "period", "clock", "game_secs", "play_no",
     "player1", "player2", "player3", "home_text", "away_text", "text",
     "pts_home", "pts_away", "shot_home", "shot_away",

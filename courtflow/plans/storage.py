@@ -5,13 +5,13 @@
 * :func:`season_backfill` builds the same table one season at a time from
   the raw feed staged once by season; each season becomes visible in one
   commit that also records it as finished, so a restarted run skips
-  finished seasons.
+  finished seasons and builds what was delivered since.
 * :func:`append_new_games` builds only games absent from the table and adds
   them; a rerun with nothing new commits nothing.
 * :func:`event_store_merge` absorbs raw event batches into a store keyed by
   (game, raw event number) that keeps the earliest delivery; each batch
-  rewrites only the hash buckets of game ids it touches and records itself
-  as applied in the same commit, so a restart resumes after it.
+  rewrites only the hash buckets of game ids it touches and records how far
+  the feed is absorbed in the same commit, so the next run goes on from there.
 
 All tables are :mod:`courtflow.sources.snapshots` tables: nothing is ever
 written over or deleted.
@@ -100,41 +100,48 @@ def stage_by_season(play_by_play: DataFrame, games: DataFrame, table: str) -> st
 STAGED = T.StructType(list(schemas.PLAY_BY_PLAY.fields) + [T.StructField(SEASON, T.IntegerType())])
 
 
-def season_backfill(play_by_play: DataFrame, game_logs: DataFrame, table: str,
-                    seasons: Sequence | None = None, stop_after: int | None = None) -> DataFrame:
+def season_positions(play_by_play: DataFrame, games: DataFrame) -> list[list]:
+    """Per season the number of delivered rows and the last delivery, oldest season
+    first and games without logs last.  Reads two columns of the feed."""
+    rows = (play_by_play.select("game_id", "ingest_seq").join(games.select("game_id", SEASON), "game_id", "left")
+            .groupBy(SEASON).agg(F.count(F.lit(1)).alias("n"), F.max("ingest_seq").alias("last")).collect())
+    return sorted(([r[SEASON], r["n"], r["last"]] for r in rows), key=lambda p: (p[0] is None, p[0]))
+
+
+def season_backfill(play_by_play: DataFrame, game_logs: DataFrame, table: str) -> DataFrame:
     """Build the stored player-play table season by season, oldest first.
 
-    The raw feed is read once and staged partitioned by season (the staged
-    folder is recorded in a commit, so a restart reuses it); each season
-    then reads only its own partition.  Each season's rows go to a fresh
-    folder and become visible in a single commit that also lists the season
-    as finished; a restart skips finished seasons.  ``stop_after`` ends the
-    run after that many seasons, as a stop between seasons would.
+    A season is finished once its rows are committed together with its position
+    in the feed (rows and last delivery).  A restart skips finished seasons;
+    seasons that are new, or that got more deliveries since, are built.  The
+    events of the seasons to build are staged once, partitioned by season, and a
+    restart with the same feed reuses them.
     """
     spark = play_by_play.sparkSession
     games = ev.resolve_games(game_logs)
     snap = snapshots.latest(spark, table)
-    staged = snap.marks.get("staged_events")
-    if staged is None:
-        staged = stage_by_season(play_by_play, games, table)
-        snap = snapshots.commit(spark, table, snap.replacing([], {"staged_events": staged}))
-    todo = list(seasons) if seasons is not None else _partition_values(spark, staged, SEASON)
+    positions = season_positions(play_by_play, games)
     done = snap.marks.get("finished_seasons", [])
-    built = 0
-    for season in todo:
-        if season in done:
-            continue
-        if stop_after is not None and built >= stop_after:
-            break
-        events = (spark.read.schema(STAGED).option("basePath", staged).parquet(staged)
+    todo = [p for p in positions if p not in done]
+    if not todo:
+        return read_player_plays(spark, table)
+    staged = snap.marks.get("staged_events", {})
+    if staged.get("positions") != positions:
+        seasons = [p[0] for p in todo]
+        wanted = games.where(F.col(SEASON).isin([x for x in seasons if x is not None]))
+        events = (play_by_play if None in seasons
+                  else play_by_play.join(wanted.select("game_id"), "game_id", "left_semi"))
+        staged = {"positions": positions, "folder": stage_by_season(events, games, table)}
+        snap = snapshots.commit(spark, table, snap.replacing([], {"staged_events": staged}))
+    for position in todo:
+        season = position[0]
+        events = (spark.read.schema(STAGED).option("basePath", staged["folder"]).parquet(staged["folder"])
                   .where(F.col(SEASON).isNull() if season is None else F.col(SEASON) == season)
                   .drop(SEASON))
         rows = stored_player_plays(Pipeline(events, games)).select(*STORED_COLUMNS)
         folder = snapshots.write_part(rows, table, f"season-{season}", SEASON)
-        done = done + [season]
-        snap = snapshots.commit(spark, table, snap.replacing(
-            [Part(folder, [season])], {"finished_seasons": done}))
-        built += 1
+        done = [p for p in done if p[0] != season] + [position]
+        snap = snapshots.commit(spark, table, snap.replacing([Part(folder, [season])], {"finished_seasons": done}))
     return read_player_plays(spark, table)
 
 
@@ -188,81 +195,83 @@ def earliest_delivery(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_rn", F.row_number().over(first)).where("_rn = 1").drop("_rn")
 
 
-def merge_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int,
-                buckets: int = EVENT_STORE_BUCKETS, marks: dict | None = None) -> Snapshot:
-    """Upsert one batch of raw rows into the event store.
-
-    A batch already recorded as applied is skipped.  Otherwise the touched
-    buckets (at most ``buckets`` values reach the driver) are read, merged
-    with the batch keeping the earliest delivery per key, written to a fresh
-    folder and committed together with the batch id.  Re-applying a batch
-    would change nothing either, since the earliest delivery is kept.
-    """
-    snap = snapshots.latest(spark, table)
-    if batch_id <= snap.marks.get("applied_batch", -1):
-        return snap
+def _absorb(spark: SparkSession, table: str, batch: DataFrame, snap: Snapshot, label: str,
+            buckets: int, marks: dict) -> Snapshot:
+    """Merge raw rows into the buckets they touch (at most ``buckets`` values reach
+    the driver), keeping the earliest delivery per key, and commit with ``marks``."""
     keyed = batch.select(*schemas.PLAY_BY_PLAY.fieldNames()).withColumn(
         BUCKET, bucket_of(F.col("game_id"), buckets))
     touched = sorted(r[BUCKET] for r in keyed.select(BUCKET).distinct().collect())
+    parts = []
     if touched:
-        current = snapshots.read(spark, table, EVENT_STORE, BUCKET, snap).where(
-            F.col(BUCKET).isin(touched))
+        current = snapshots.read(spark, table, EVENT_STORE, BUCKET, snap).where(F.col(BUCKET).isin(touched))
         merged = earliest_delivery(current.unionByName(keyed))
-        folder = snapshots.write_part(merged, table, f"batch-{batch_id}", BUCKET)
-        parts = [Part(folder, touched)]
-    else:
-        parts = []
-    return snapshots.commit(spark, table, snap.replacing(
-        parts, {**(marks or {}), "applied_batch": batch_id}))
+        parts = [Part(snapshots.write_part(merged, table, label, BUCKET), touched)]
+    return snapshots.commit(spark, table, snap.replacing(parts, marks))
+
+
+def merge_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int,
+                buckets: int = EVENT_STORE_BUCKETS) -> Snapshot:
+    """Upsert one numbered micro-batch of raw rows into the event store.
+
+    A batch already recorded as applied is skipped.  Re-applying one would
+    change nothing either, since the earliest delivery is kept.
+    """
+    snap = snapshots.latest(spark, table)
+    if batch_id <= snap.marks.get("applied_batch", -1):
+        return snap
+    return _absorb(spark, table, batch, snap, f"batch-{batch_id}", buckets, {"applied_batch": batch_id})
 
 
 def received_batches(play_by_play: DataFrame, batches: int) -> list[tuple]:
-    """Split points of ``received_at`` into ``batches`` consecutive ranges.
+    """Consecutive ``received_at`` ranges (from, to) with about as many rows each.
 
     Boundaries are approximate quantiles (``batches - 1`` values reach the
     driver); any split is valid since the store's result does not depend on
     the batching.
     """
-    if batches <= 1:
-        return [(None, None)]
     probs = [i / batches for i in range(1, batches)]
-    cuts = (play_by_play.select(F.unix_micros(F.col("received_at").cast("timestamp")).alias("t"))
-            .agg(F.percentile_approx("t", probs).alias("q")).collect()[0]["q"]) or []
-    cuts = sorted(set(cuts))
-    bounds = [None] + cuts + [None]
+    cuts = [] if not probs else (
+        play_by_play.agg(F.percentile_approx("received_at", probs).alias("q")).first()["q"] or [])
+    bounds = [None] + [str(cut) for cut in sorted(set(cuts))] + [None]
     return list(zip(bounds[:-1], bounds[1:]))
 
 
-def batch_rows(play_by_play: DataFrame, lo, hi) -> DataFrame:
-    t = F.unix_micros(F.col("received_at").cast("timestamp"))
-    cond = F.lit(True)
+def batch_rows(play_by_play: DataFrame, lo: str | None, hi: str | None) -> DataFrame:
+    """Rows received from ``lo`` on and before ``hi``; rows without a time belong
+    to the first range.  The column is compared with plain literals, which
+    reach the Parquet reader."""
+    received = F.col("received_at")
+    rows = play_by_play
     if lo is not None:
-        cond = cond & (t >= lo)
+        rows = rows.where(received >= F.lit(lo).cast("timestamp_ntz"))
     if hi is not None:
-        cond = cond & (t < hi)
-    return play_by_play.where(cond)
+        before = received < F.lit(hi).cast("timestamp_ntz")
+        rows = rows.where(before if lo is not None else before | received.isNull())
+    return rows
 
 
 def event_store_merge(play_by_play: DataFrame, game_logs: DataFrame, table: str,
-                      batches: int = 4, stop_after: int | None = None,
-                      buckets: int = EVENT_STORE_BUCKETS) -> DataFrame:
-    """Absorb the raw feed in ``batches`` consecutive ``received_at`` ranges and
-    return the store as cleaned events (numbered and with teams).
-
-    Batches already applied (by an earlier, stopped run) are skipped;
-    ``stop_after`` ends the run after that many batches.
+                      batches: int = 4, buckets: int = EVENT_STORE_BUCKETS) -> DataFrame:
+    """Absorb what the store lacks of the raw feed, in ``batches`` consecutive
+    ``received_at`` ranges, and return the store as cleaned events (numbered and
+    with teams).
+
+    Each commit records how far the feed is absorbed and how many rows that
+    is.  A later run goes on from there, so a grown feed adds its new rows.  If
+    rows have turned up below that point since, the feed is absorbed anew,
+    which changes only what they change.
     """
     spark = play_by_play.sparkSession
-    # The split is fixed by the first run and kept in the store, so a
-    # restart resumes with the same batches.
-    bounds = snapshots.latest(spark, table).marks.get("batch_bounds")
-    if bounds is None:
-        bounds = [list(b) for b in received_batches(play_by_play, batches)]
-    applied = 0
-    for batch_id, (lo, hi) in enumerate(bounds):
-        if stop_after is not None and applied >= stop_after:
-            break
-        merge_batch(spark, table, batch_rows(play_by_play, lo, hi), batch_id, buckets,
-                    marks={"batch_bounds": bounds})
-        applied += 1
+    snap = snapshots.latest(spark, table)
+    reached, absorbed = snap.marks.get("absorbed_to"), snap.marks.get("absorbed_rows", 0)
+    if reached is not None and batch_rows(play_by_play, None, reached).count() != absorbed:
+        reached, absorbed = None, 0
+    rest = batch_rows(play_by_play, reached, None)
+    size, newest = rest.agg(F.count(F.lit(1)), F.max("received_at") + F.expr("interval 1 microsecond")).first()
+    for lo, hi in received_batches(rest, batches) if size else []:
+        lo, hi = lo or reached, hi or (str(newest) if newest else None)
+        batch = batch_rows(play_by_play, lo, hi)
+        absorbed += batch.count()
+        snap = _absorb(spark, table, batch, snap, "received", buckets, {"absorbed_to": hi, "absorbed_rows": absorbed})
     return ev.clean_events(read_event_store(spark, table), ev.resolve_games(game_logs))

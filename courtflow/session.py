@@ -132,8 +132,4 @@ def partitions_for(df, bytes_per_partition: int = INPUT_BYTES_PER_PARTITION) ->
     """Partitions for per-game work over ``df``: one per ``bytes_per_partition``
     of input, and never fewer than ``spark.sql.shuffle.partitions``."""
     floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    try:
-        size = input_bytes(df)
-    except Exception:
-        return floor
-    return max(floor, -(-size // bytes_per_partition))
+    return max(floor, -(-input_bytes(df) // bytes_per_partition))

@@ -9,8 +9,9 @@ visible only after its commit, a stopped job leaves the table as it was,
 and replacing a season or a bucket never deletes a file.
 
 Commit files are a few hundred bytes written through the cluster's Hadoop
-file system (HDFS, object stores), created with overwrite off so two
-writers cannot claim the same number.
+file system.  They are written under another name and renamed once complete,
+without overwriting, so a stop never leaves half a commit and two writers
+cannot claim the same number.
 """
 
 from __future__ import annotations
@@ -88,15 +89,27 @@ def commit(spark: SparkSession, table: str, snapshot: Snapshot) -> Snapshot:
     doc = {"version": snapshot.version,
            "parts": [{"path": p.path, "values": p.values} for p in snapshot.parts],
            "marks": snapshot.marks}
-    fs, path = _fs(spark, f"{table.rstrip('/')}/{COMMITS}/{_commit_name(snapshot.version)}")
-    out = fs.create(path, False)
+    folder = f"{table.rstrip('/')}/{COMMITS}"
+    fs, unfinished = _fs(spark, f"{folder}/{uuid.uuid4().hex}.unfinished")
+    out = fs.create(unfinished, False)
     try:
         out.write(bytearray(json.dumps(doc, sort_keys=True).encode("utf-8")))
     finally:
         out.close()
+    _rename_new(spark, unfinished, f"{folder}/{_commit_name(snapshot.version)}")
     return snapshot
 
 
+def _rename_new(spark: SparkSession, source, target: str) -> None:
+    """Give a complete file its final name, failing if that name exists."""
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        path.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    no_options = gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    context.rename(source, path, no_options)
+
+
 def new_data_folder(table: str, label: str) -> str:
     return f"{table.rstrip('/')}/data/{label}-{uuid.uuid4().hex[:16]}"
 

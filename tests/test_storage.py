@@ -5,7 +5,10 @@ from __future__ import annotations
 import os
 import uuid
 
+import pytest
 from conftest import spark_rows
+from pyspark.sql import functions as F
+
 from courtflow.plans import jobs, storage
 from courtflow.sources import snapshots, tables
 
@@ -14,15 +17,36 @@ def fresh_table(spark, name):
     return f"{spark.conf.get('spark.checkpoint.dir')}/tables-test/{name}-{uuid.uuid4().hex[:8]}"
 
 
-def test_backfill_resumes_after_stop(spark, sf0001):
+class Stopped(Exception):
+    """Raised by a test to end a job early."""
+
+
+def stop_after(monkeypatch, name, calls):
+    """Make ``storage.<name>`` fail from the call after ``calls`` on."""
+    original, made = getattr(storage, name), []
+
+    def limited(*args, **kwargs):
+        if len(made) == calls:
+            raise Stopped
+        made.append(name)
+        return original(*args, **kwargs)
+
+    monkeypatch.setattr(storage, name, limited)
+
+
+def test_backfill_resumes_after_stop(spark, sf0001, monkeypatch):
     pbp = tables.read_play_by_play(spark, sf0001)
     logs = tables.read_game_logs(spark, sf0001)
     full = spark_rows(jobs.materialize_player_plays(spark, sf0001))
     table = fresh_table(spark, "backfill")
-    partial = storage.season_backfill(pbp, logs, table, stop_after=1)
-    seasons = snapshots.latest(spark, table).marks["finished_seasons"]
+    with monkeypatch.context() as patch:
+        stop_after(patch, "stored_player_plays", 1)
+        with pytest.raises(Stopped):
+            storage.season_backfill(pbp, logs, table)
+    seasons = {p[0] for p in snapshots.latest(spark, table).marks["finished_seasons"]}
     assert len(seasons) == 1
-    assert {r["season"] for r in partial.select("season").distinct().collect()} == set(seasons)
+    partial = storage.read_player_plays(spark, table)
+    assert {r["season"] for r in partial.select("season").distinct().collect()} == seasons
     resumed = storage.season_backfill(pbp, logs, table)
     assert spark_rows(resumed) == full
     again = snapshots.latest(spark, table).version
@@ -30,6 +54,16 @@ def test_backfill_resumes_after_stop(spark, sf0001):
     assert snapshots.latest(spark, table).version == again
 
 
+def test_backfill_builds_what_is_delivered_later(spark, sf0001):
+    pbp = tables.read_play_by_play(spark, sf0001)
+    logs = tables.read_game_logs(spark, sf0001)
+    middle = pbp.agg(F.percentile_approx("ingest_seq", 0.5)).first()[0]
+    table = fresh_table(spark, "grown-backfill")
+    storage.season_backfill(pbp.where(F.col("ingest_seq") <= middle), logs, table)
+    grown = storage.season_backfill(pbp, logs, table)
+    assert spark_rows(grown) == spark_rows(jobs.materialize_player_plays(spark, sf0001))
+
+
 def test_append_adds_only_new_games(spark, sf0001):
     pbp = tables.read_play_by_play(spark, sf0001)
     logs = tables.read_game_logs(spark, sf0001)
@@ -45,25 +79,59 @@ def test_append_adds_only_new_games(spark, sf0001):
     assert snapshots.latest(spark, table).version == version
 
 
-def test_event_store_restart_and_repeat(spark, sf0001):
+def test_event_store_restart_and_repeat(spark, sf0001, monkeypatch):
     pbp = tables.read_play_by_play(spark, sf0001)
     logs = tables.read_game_logs(spark, sf0001)
     clean = spark_rows(jobs.clean_events(spark, sf0001))
     table = fresh_table(spark, "store")
-    storage.event_store_merge(pbp, logs, table, batches=5, stop_after=2)
-    assert snapshots.latest(spark, table).marks["applied_batch"] == 1
-    # Applying a batch again (a retried micro-batch) changes nothing.
-    bounds = snapshots.latest(spark, table).marks["batch_bounds"]
+    with monkeypatch.context() as patch:
+        stop_after(patch, "_absorb", 2)
+        with pytest.raises(Stopped):
+            storage.event_store_merge(pbp, logs, table, batches=5)
     before = spark_rows(storage.read_event_store(spark, table))
-    lo, hi = bounds[1]
-    snap = snapshots.latest(spark, table)
-    storage.merge_batch(spark, table, storage.batch_rows(pbp, lo, hi), 1)
-    assert snapshots.latest(spark, table).version == snap.version
+    # Applying rows again (a retried micro-batch) changes nothing.
+    reached = snapshots.latest(spark, table).marks["absorbed_to"]
+    storage.merge_batch(spark, table, storage.batch_rows(pbp, None, reached), 1)
     assert spark_rows(storage.read_event_store(spark, table)) == before
+    version = snapshots.latest(spark, table).version
+    storage.merge_batch(spark, table, storage.batch_rows(pbp, None, reached), 1)
+    assert snapshots.latest(spark, table).version == version
     result = storage.event_store_merge(pbp, logs, table, batches=5)
     assert spark_rows(result) == clean
 
 
+@pytest.mark.parametrize("column", ["received_at", "ingest_seq", "game_id"])
+def test_event_store_absorbs_a_grown_feed(spark, sf0001, column):
+    pbp = tables.read_play_by_play(spark, sf0001)
+    logs = tables.read_game_logs(spark, sf0001)
+    middle = pbp.agg(F.percentile_approx(column, 0.5)).first()[0]
+    table = fresh_table(spark, f"grown-{column}")
+    storage.event_store_merge(pbp.where(F.col(column) <= F.lit(middle)), logs, table)
+    grown = storage.event_store_merge(pbp, logs, table)
+    assert spark_rows(grown) == spark_rows(jobs.clean_events(spark, sf0001))
+    version = snapshots.latest(spark, table).version
+    storage.event_store_merge(pbp, logs, table)
+    assert snapshots.latest(spark, table).version == version
+
+
+def test_stop_during_a_commit_leaves_the_table_readable(spark, sf0001, monkeypatch):
+    table = fresh_table(spark, "half-commit")
+    snapshots.commit(spark, table, snapshots.Snapshot(1, [], {"step": "first"}))
+
+    def stop(*args):
+        raise Stopped
+
+    with monkeypatch.context() as patch:
+        patch.setattr(snapshots, "_rename_new", stop)
+        with pytest.raises(Stopped):
+            snapshots.commit(spark, table, snapshots.Snapshot(2, [], {"step": "second"}))
+    assert snapshots.latest(spark, table).marks == {"step": "first"}
+    snapshots.commit(spark, table, snapshots.Snapshot(2, [], {"step": "again"}))
+    assert snapshots.latest(spark, table).marks == {"step": "again"}
+    with pytest.raises(Exception, match="(?i)exist"):
+        snapshots.commit(spark, table, snapshots.Snapshot(2, [], {"step": "late"}))
+
+
 def test_event_store_is_independent_of_batching(spark, sf0001):
     pbp = tables.read_play_by_play(spark, sf0001)
     logs = tables.read_game_logs(spark, sf0001)

@@ -30,9 +30,10 @@ def test_player_event_build_equals_full_pipeline_on_selected_games(spark):
     root = os.path.join(data_root(), "sf0.1")
     built = jobs.player_event_build(spark, root, teams=["QRV"], seasons=[2020])
     assert built.columns == PLAYER_EVENT_COLUMNS
+    assert len(built.columns) == 46
     selected = jobs.games_for_teams(spark, root, teams=["QRV"], seasons=[2020]).select("game_id")
     full = jobs.pipeline(spark, root).player_plays.join(selected, "game_id", "left_semi")
-    keys = ["game_id", "event_no", "side", "player", "stint", "minute_cat", "lineup_stint",
+    keys = ["game_id", "play_no", "side", "player", "stint", "minute_cat", "lineup_stint",
             "new_pts_home", "new_pts_away", "is_2pt_made", "is_3pt_made", "is_ft_made"]
     assert spark_rows(built.select(*keys)) == spark_rows(full.select(*keys))
     assert built.where(~F.array_contains("lineups", F.col("player"))).count() == 0
