@@ -203,17 +203,20 @@ def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
     for i in range(7):
         key = key * np.uint64(257) + padded[i:n + i]
     known = 7
+    # As many ranks go into the next key as its 64 bits hold.
+    bits = max(n.bit_length(), 1)
+    joined = min(64 // bits, -(-depth // known))
     while True:
         order = np.argsort(key)
+        if known >= depth:
+            return order
         ranked = key[order]
-        rank = np.empty(n, np.uint64)
+        rank = np.zeros(n + known * joined, np.uint64)
         rank[order] = np.cumsum(np.append(False, ranked[1:] != ranked[:-1])).astype(np.uint64) + np.uint64(1)
-        if known >= depth or rank[order[-1]] == n:
-            return order
-        after = np.zeros(n, np.uint64)
-        after[:-known] = rank[known:]
-        key = rank << np.uint64(32) | after
-        known *= 2
+        key = rank[:n]
+        for i in range(1, joined):
+            key = key << np.uint64(bits) | rank[i * known:i * known + n]
+        known *= joined
 
 
 def prefix_groups(data: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
@@ -229,11 +232,11 @@ def prefix_groups(data: np.ndarray, order: np.ndarray, length: int) -> np.ndarra
     data = data.astype(np.int16)
     letters = np.append(data[-1:], np.where(order > 0, data[order - 1], np.int16(-1)))
     n = len(letters)
-    by_letter = np.argsort(letters, kind="stable")
-    step = np.empty(n, np.int64)                             # where the suffix one letter longer stands
+    by_letter = np.argsort(letters, kind="stable").astype(np.int32)
+    step = np.empty(n, np.int32)                             # where the suffix one letter longer stands
     step[by_letter] = np.arange(n)
     same = letters[by_letter[1:]] == letters[by_letter[:-1]]
-    following, previous = np.full(n, n), np.full(n, -1)
+    following, previous = np.full(n, n, np.int32), np.full(n, -1, np.int32)
     following[by_letter[:-1][same]] = by_letter[1:][same]
     previous[by_letter[1:][same]] = by_letter[:-1][same]
     parted = np.zeros(n + 1, bool)
