@@ -33,15 +33,16 @@ RISK = 0.05
 # Lower ends of the length strata, in words.
 STRATA = (MIN_WORDS, 200, 1000)
 
-# A document is rejected when its measure exceeds the cutoff.
+# SQL expression of each measure, and its grid of cutoffs.  A document is rejected
+# when its measure exceeds the cutoff.
 RULES = {
-    "symbols_per_100_words": (100 * F.col("n_symbols") / F.col("n_words"),
+    "symbols_per_100_words": ("100 * n_symbols / n_words",
                               (1, 2, 3, 5, 8, 12, 20, 30, 50, 80, 120, 200)),
-    "duplicate_line_percent": (100 * F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
-                               (1, 2, 5, 10, 15, 20, 30, 40, 50, 60, 70, 80)),
-    "repeated_word_percent": (100 * F.col("n_repeat_words") / F.col("n_words"),
+    "duplicate_line_percent": ("100 * n_dup_lines / greatest(n_lines, 1)",
+                              (1, 2, 5, 10, 15, 20, 30, 40, 50, 60, 70, 80)),
+    "repeated_word_percent": ("100 * n_repeat_words / n_words",
                               (1, 2, 3, 5, 8, 10, 15, 20, 25, 30, 35, 40)),
-    "mean_word_length": (F.col("word_chars") / F.col("n_words"),
+    "mean_word_length": ("word_chars / n_words",
                          (5.5, 6, 6.5, 7, 7.5, 8, 8.5, 9, 10, 12, 15, 20)),
 }
 
@@ -109,7 +110,7 @@ def proven_cutoffs(measures: DataFrame, labels: DataFrame) -> dict[tuple[int, st
     """The strictest proven cutoff of each (stratum, rule); absent if none is."""
     good_ids = labels.where(F.col("quality") == 1).select("doc_id").distinct()
     good = measures.where(~base_failed()).join(good_ids, "doc_id", "left_semi")
-    counted = [F.count(F.when(measure > cutoff, 1)).alias(f"{rule}>{i}")
+    counted = [F.count(F.when(F.expr(measure) > cutoff, 1)).alias(f"{rule}>{i}")
                for rule, (measure, cutoffs) in RULES.items() for i, cutoff in enumerate(cutoffs)]
     counts = good.groupBy(stratum().alias("stratum")).agg(F.count(F.lit(1)).alias("good"), *counted)
     limit = FALSE_REJECTION / len(RULES)
@@ -130,7 +131,7 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     measures = with_measures(docs).transform(stored)
     cutoffs = proven_cutoffs(measures, labels)
-    broken = [F.when((stratum() == level) & (RULES[rule][0] > cutoff), F.lit(rule))
+    broken = [F.when((stratum() == level) & (F.expr(RULES[rule][0]) > cutoff), F.lit(rule))
               for (level, rule), cutoff in sorted(cutoffs.items())]
     reason = F.when(base_failed(), F.lit("base")).otherwise(F.coalesce(*broken, F.lit(None).cast("string")))
     return measures.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",

@@ -63,7 +63,7 @@ def word_spans(data: np.ndarray, offsets: np.ndarray,
 
 
 def _power(base: int, n: int) -> np.ndarray:
-    if len(_powers.get(base, ())) < n:
+    if base not in _powers or len(_powers[base]) < n:
         size = max(n, SLICE_BYTES + 1)
         out = np.full(size, base, np.uint64)
         out[0] = 1
