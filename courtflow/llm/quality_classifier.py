@@ -106,11 +106,12 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> list[np.n
     """Weights of the content view, the metadata view and their combination, or
     ``None`` if the labels do not hold both classes."""
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    rows = _views(docs, "doc_id").join(known, "doc_id", "left")
     counts = known.count(), docs.count()
+    shares = sample / max(counts[0], 1), sample / max(counts[1] - counts[0], 1)
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6
-    rows = rows.where(draw < F.when(F.col("quality").isNotNull(), sample / max(counts[0], 1))
-                      .otherwise(sample / max(counts[1] - counts[0], 1)))
+    # Drawn before the join, so that only sampled texts move.
+    rows = _views(docs, "doc_id").where(draw < max(shares)).join(known.where(draw < max(shares)), "doc_id", "left")
+    rows = rows.where(draw < F.when(F.col("quality").isNotNull(), shares[0]).otherwise(shares[1]))
     rows = rows.select("text", "lang_cell", "source_cell", F.coalesce("quality", F.lit(-1)).cast("int").alias("quality"),
                        F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(4)).cast("int").alias("fold"))
     table = rows.mapInArrow(_vectors, "views binary, quality int, fold int").toArrow()

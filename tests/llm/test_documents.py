@@ -176,7 +176,7 @@ def test_learned_operators_separate_held_out_texts(spark):
     test = table.where("doc_id >= 400").drop("toxic", "quality")
     names, model = language_mixture.train(learned)
     assert all(r.lang_pred == ("aa" if r.doc_id % 2 else "bb") for r in language_mixture.identify(test, names, model).collect())
-    scores = toxicity.score_toxicity(test, learned).collect()
+    scores = toxicity.score_toxicity(test, learned.select("doc_id", "toxic"), learned).collect()
     assert np.mean([r.predicted == (r.doc_id % 3 == 0) for r in scores]) > 0.95
     kept = quality_classifier.score_quality(test.drop("lang"), learned.select("doc_id", "quality")).collect()
     assert len(kept) == 200
