@@ -6,13 +6,18 @@ the hash evaluations fill the bands.  Texts that share a band are candidates;
 a link counts only after the two full sets have been compared.
 
 Large groups of copies stay cheap.  Texts with equal sets are one class from the
-start.  In each band bucket every member is first compared with one centre;
-only members that this leaves in different components are compared pairwise.
+start.  In each band bucket every member is first compared with one centre,
+then with others drawn anew; only members that this leaves in different
+components are compared pairwise.
+Those members get long signatures of one bit a value, which rule out pairs that
+are clearly below the limit, so that few texts are read again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil, sqrt
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +30,11 @@ from courtflow.llm.text_arrays import LOWER, group_starts, mix, slices, span_has
 from courtflow.sources.tables import table_path
 
 PERMUTATIONS = 128
+TURNS = 2                      # times that classes are compared with new centres before the pairwise comparison
 MISSED = 1e-4                  # largest share of links right at the limit that no band finds
+SKETCH_BITS = 2048             # one bit for each smallest and largest value of half as many permutations
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 63, PERMUTATIONS, dtype=np.uint64) | np.uint64(1)
+_SKETCH_FACTORS = np.random.default_rng(12).integers(1, 1 << 63, SKETCH_BITS // 2, dtype=np.uint64) | np.uint64(1)
 # A slice has at most 4096 texts, so a text number and 52 bits of a shingle sort as one integer.
 TEXT_BITS = 12
 
@@ -40,6 +48,15 @@ def band_rows(percent: int) -> int:
     return max((rows for rows in range(1, 33) if missed(rows) <= MISSED), default=1)
 
 
+def most_differences(percent: int) -> int:
+    """How many sketch bits may differ for a pair still to be compared in full.
+    Pairs right at the similarity limit exceed it with a chance of ``MISSED / 10``;
+    the bits of unequal values are equal half the time."""
+    chance = (1 - percent / 100) / 2
+    spread = sqrt(SKETCH_BITS * chance * (1 - chance))
+    return ceil(SKETCH_BITS * chance + NormalDist().inv_cdf(1 - MISSED / 10) * spread)
+
+
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text, ordered by text and value, and where
     each text begins.  A text with fewer than ``words`` words is one shingle;
@@ -100,6 +117,34 @@ def _signatures(words: int, rows: int):
     return run
 
 
+def _sketches(words: int):
+    """One bit of each value of a long min-max signature, for classes that need a close estimate."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), (1 << TEXT_BITS) - 1):
+                for part, data, offsets in slices(batch.slice(at, (1 << TEXT_BITS) - 1)):
+                    shingles, bounds = shingle_sets(data, offsets, words)
+                    filled = np.flatnonzero(np.diff(bounds))     # a repeated id may have an empty text as well
+                    if not len(filled):
+                        continue
+                    bits = np.empty((len(filled), SKETCH_BITS), bool)
+                    for i, factor in enumerate(_SKETCH_FACTORS):
+                        permuted = shingles * factor
+                        for at_bit, ends in ((2 * i, np.minimum), (2 * i + 1, np.maximum)):
+                            bits[:, at_bit] = mix(ends.reduceat(permuted, bounds[filled])) & np.uint64(1)
+                    packed = np.packbits(bits, axis=1).view(np.int64)
+                    starts = np.arange(0, packed.size + 1, packed.shape[1], dtype=np.int32)
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column("class").take(pa.array(filled)), pa.ListArray.from_arrays(pa.array(starts), pa.array(packed.ravel()))],
+                        ["class", "sketch"])
+    return run
+
+
+def _differences(left: str, right: str):
+    """The number of bits in which two sketch columns differ."""
+    return sum((F.bit_count(F.col(left)[i].bitwiseXOR(F.col(right)[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+
+
 def _similar(words: int, percent: int):
     """Keep the pairs whose full shingle sets reach the similarity."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,6 +175,27 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> D
             .select("a", "b", "text_a", "text_b").mapInArrow(_similar(words, percent), "a long, b long").transform(stored))
 
 
+def _unsettled(buckets: DataFrame, links: DataFrame) -> DataFrame:
+    """The buckets whose classes lie in several components, with each one's ``component``."""
+    found = connected_components(links)
+    placed = (buckets.drop("component").join(found, F.col("class") == F.col("node"), "left")
+              .withColumn("component", F.coalesce("component", "class")).drop("node"))
+    mixed = placed.groupBy("band", "key").agg((F.min("component") < F.max("component")).alias("mixed"))
+    return placed.join(mixed.where("mixed").drop("mixed"), ["band", "key"])
+
+
+def _closest_centres(buckets: DataFrame, turn: int, most: int) -> DataFrame:
+    """For each class the most similar of its buckets' centres outside its component.
+    Every turn draws other centres, so one pair is tried per class, however large the bucket."""
+    centres = (buckets.groupBy("band", "key")
+               .agg(F.min_by(F.struct("class", "component", "sketch"), F.xxhash64("class", "band", "key", F.lit(turn))).alias("c"))
+               .select("band", "key", F.col("c.class").alias("b"), F.col("c.component").alias("other"),
+                       F.col("c.sketch").alias("centre_sketch")))
+    return (buckets.join(centres, ["band", "key"]).where(F.col("component") != F.col("other"))
+            .withColumn("differences", _differences("sketch", "centre_sketch")).where(F.col("differences") <= most)
+            .groupBy(F.col("class").alias("a")).agg(F.min_by("b", F.struct("differences", "b")).alias("b")))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``): ``n_shingles``,
     ``component_id`` (the smallest id reachable over links, the own one
@@ -154,16 +220,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
              .groupBy("class").agg(F.max_by("centre", F.struct("count", -F.col("centre"))).alias("b"))
              .select(F.col("class").alias("a"), "b"))
     links = _confirmed(stars, docs, words, percent)
-    found = connected_components(links)
-    # Classes that share a bucket but no component yet are compared one by one.
-    placed = (buckets.join(found, buckets["class"] == found["node"], "left")
-              .select("band", "key", "class", "n_shingles", F.coalesce("component", "class").alias("component")))
-    mixed = placed.groupBy("band", "key").agg((F.min("component") < F.max("component")).alias("mixed"))
-    placed = placed.join(mixed.where("mixed").drop("mixed"), ["band", "key"])
-    left, right = placed.alias("l"), placed.alias("r")
+    buckets = _unsettled(buckets, links).transform(stored)
+    sketched = (docs.select(F.col("doc_id").alias("class"), "text").join(buckets.select("class").distinct(), "class")
+                .mapInArrow(_sketches(words), "class long, sketch array<long>").dropDuplicates(["class"]))
+    buckets = buckets.join(sketched, "class").transform(stored)
+    for turn in range(TURNS):
+        links = links.unionByName(_confirmed(_closest_centres(buckets, turn, most_differences(percent)), docs, words, percent))
+        buckets = _unsettled(buckets, links).transform(stored)
+    # Classes that still share a bucket but no component are compared one by one.
+    left, right = buckets.alias("l"), buckets.alias("r")
     rest = (left.join(right, ["band", "key"])
             .where((F.col("l.component") < F.col("r.component"))
-                   & (100 * F.least("l.n_shingles", "r.n_shingles") >= percent * F.greatest("l.n_shingles", "r.n_shingles")))
+                   & (100 * F.least("l.n_shingles", "r.n_shingles") >= percent * F.greatest("l.n_shingles", "r.n_shingles"))
+                   & (_differences("l.sketch", "r.sketch") <= most_differences(percent)))
             .select(F.greatest("l.class", "r.class").alias("a"), F.least("l.class", "r.class").alias("b")).distinct()
             .join(stars, ["a", "b"], "left_anti"))
     links = links.unionByName(_confirmed(rest, docs, words, percent))
