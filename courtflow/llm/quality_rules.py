@@ -1,12 +1,14 @@
 """Quality rules whose cutoffs limit how many good documents they reject.
 
-Each rule compares one measure of a document with a cutoff.  The cutoffs come
-from a fixed grid: for every rule and length stratum the strictest one is
-taken whose false-rejection rate is shown by labelled good documents to be
-within the limit.  The proof is an exact binomial tail test, and its level is
-divided by the number of (rule, stratum, cutoff) tests, so with probability
-``1 - RISK`` every chosen cutoff keeps its limit at once.  Without enough
-labelled documents no cutoff is proven and the rule rejects nothing.
+Each rule compares one measure of a document with a cutoff from a fixed grid.
+For every rule and length stratum the cutoffs are tested from the loosest to
+the strictest: labelled good documents must show, by an exact binomial tail
+test, that the false-rejection rate is within the limit.  The first failure
+ends the sequence, and the last cutoff before it is taken.  Such a sequence
+needs no correction for its length, so the level is divided by the number of
+(rule, stratum) pairs only, and with probability ``1 - RISK`` every chosen
+cutoff keeps its limit at once.  Without enough labelled documents no cutoff is
+proven and the rule rejects nothing.
 
 Everything runs on built-in DataFrame functions.
 """
@@ -107,16 +109,21 @@ def at_most(rejected: Column, good: Column, rate: float) -> Column:
 
 
 def proven_cutoffs(measures: DataFrame, labels: DataFrame) -> dict[tuple[int, str], float]:
-    """The strictest proven cutoff of each (stratum, rule); absent if none is."""
+    """The strictest proven cutoff of each (stratum, rule); absent if none is.
+
+    A stricter cutoff rejects every document that a looser one does, so its test
+    never passes where a looser one failed: the strictest cutoff that passes is
+    the last one before the first failure.
+    """
     good_ids = labels.where(F.col("quality") == 1).select("doc_id").distinct()
     good = measures.where(~base_failed()).join(good_ids, "doc_id", "left_semi")
     counted = [F.count(F.when(F.expr(measure) > cutoff, 1)).alias(f"{rule}>{i}")
                for rule, (measure, cutoffs) in RULES.items() for i, cutoff in enumerate(cutoffs)]
     counts = good.groupBy(stratum().alias("stratum")).agg(F.count(F.lit(1)).alias("good"), *counted)
     limit = FALSE_REJECTION / len(RULES)
-    tests = len(STRATA) * sum(len(cutoffs) for _, cutoffs in RULES.values())
+    sequences = len(STRATA) * len(RULES)
     proven = [F.array_min(F.array(*[
-        F.when(at_most(F.col(f"`{rule}>{i}`"), F.col("good"), limit) <= RISK / tests, float(cutoff))
+        F.when(at_most(F.col(f"`{rule}>{i}`"), F.col("good"), limit) <= RISK / sequences, float(cutoff))
         for i, cutoff in enumerate(cutoffs)])).alias(rule) for rule, (_, cutoffs) in RULES.items()]
     return {(row["stratum"], rule): row[rule] for row in counts.select("stratum", *proven).collect()
             for rule in RULES if row[rule] is not None}
