@@ -3,7 +3,7 @@
 A table of byte trigram frequencies per language gives every word a
 likelihood under each language.  For one document, expectation-maximisation
 estimates the proportions of the languages its words were drawn from; the
-language set is the one with the best penalised likelihood (BIC).
+language set is the one with the best penalised likelihood (BIC), of any size.
 
 Training counts the trigrams of all labelled texts.  The model has a fixed
 size of 65,536 cells per language, whatever the input.
@@ -23,7 +23,6 @@ from courtflow.sources.tables import table_path
 
 CELLS = 1 << 16
 ROUNDS = 12
-MAX_LANGUAGES = 3
 UNKNOWN = "und"
 
 
@@ -90,14 +89,26 @@ def mixtures(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> tuple[
     logs[WHITE[data]] = 0
     logs = np.add.reduceat(logs, starts, axis=0)
     likelihood = np.exp(np.maximum(logs - logs.max(axis=1, keepdims=True), -40))
-    everything, _ = _mixture(likelihood, bounds, of, np.ones((n, languages), np.float32))
+    everything, whole_fit = _mixture(likelihood, bounds, of, np.ones((n, languages), np.float32))
     rank = np.argsort(np.argsort(-everything, axis=1, kind="stable"), axis=1, kind="stable")
     best, chosen = np.full(n, np.inf), np.zeros_like(everything)
-    for size in range(1, min(MAX_LANGUAGES, languages) + 1):
-        share, fit = _mixture(likelihood, bounds, of, (rank < size).astype(np.float32))
-        penalised = -2 * fit + size * np.log(np.maximum(np.diff(bounds), 1))
-        better = penalised < best
-        best[better], chosen[better] = penalised[better], share[better]
+    price = np.log(np.maximum(np.diff(bounds), 1))
+    for size in range(1, languages + 1):
+        # Likelihoods are at most 1, so a set whose price alone reaches the best value cannot win, nor can larger ones.
+        left = size * price < best
+        if not left.any():
+            break
+        if size == languages:
+            share, fit = everything[left], whole_fit[left]
+        else:
+            inside = left[of]
+            own = (np.cumsum(left) - 1)[of[inside]]
+            share, fit = _mixture(likelihood[inside], group_starts(own, int(left.sum())), own,
+                                  (rank[left] < size).astype(np.float32))
+        penalised = -2 * fit + size * price[left]
+        better = penalised < best[left]
+        at = np.flatnonzero(left)[better]
+        best[at], chosen[at] = penalised[better], share[better]
     return everything, chosen
 
 
