@@ -32,8 +32,13 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that are more likely bad than good."""
-    return _kept(docs, score_quality(docs, spark.read.parquet(table_path(folder, "labels"))))
+    """Drop documents that are more likely bad than good.
+
+    The classifier learns from all input documents: among those that the rules
+    keep, there may be no bad examples left.
+    """
+    return _kept(docs, score_quality(docs, spark.read.parquet(table_path(folder, "labels")),
+                                     spark.read.parquet(table_path(folder, "documents"))))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -7,27 +7,33 @@ certain about, with its own label, to the other view's training set.  Each
 view is then calibrated on labelled documents it was not trained on, and a
 document's score combines both calibrated views.
 
-The classifiers are fitted on a bounded sample (``SAMPLE`` labelled and as many
-unlabelled documents); every document is scored.
+Labelled documents are sampled (about ``SAMPLE``); the unlabelled ones all take
+part.  Their views stay on the cluster, and the classifiers are fitted to them
+through sums of slopes and curvatures.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtflow.llm.storage import stored
 from courtflow.llm.text_arrays import LOWER, WHITE, slices
 from courtflow.llm.toxicity import fit_logistic
 from courtflow.sources.tables import table_path
 
 SAMPLE = 6000
 ROUNDS = 3
-CONFIDENT_SHARE = 0.1          # of the unlabelled sample, added per class, round and view
+CONFIDENT_SHARE = 0.1          # of the unlabelled documents, added per class, round and view
 TEXT_CELLS, META_CELLS = 256, 64
+SURE = np.log(0.95 / 0.05)     # log odds from which a view may teach the other
+LOG_ODDS = np.linspace(-30, 30, 6001)
+PENALTY = 1e-3
 
 
 def content_view(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -68,72 +74,148 @@ def _views(docs: DataFrame, *columns: str) -> DataFrame:
                        cell("source", 20, META_CELLS - 3).alias("source_cell"), *columns)
 
 
-def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part, data, offsets in slices(batch):
-            both = np.hstack([content_view(data, offsets), metadata_view(part, data, offsets)])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([row.tobytes() for row in both], pa.binary()), part.column("quality"), part.column("fold")],
-                ["views", "quality", "fold"])
+def _vectors(*columns: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Both views of every document side by side, and ``columns``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, data, offsets in slices(batch):
+                both = np.hstack([content_view(data, offsets), metadata_view(part, data, offsets)]).astype(np.float16)
+                yield pa.RecordBatch.from_arrays([pa.array([row.tobytes() for row in both], pa.binary()),
+                                                  *(part.column(c) for c in columns)], ["views", *columns])
+    return run
+
+
+def _unpacked(views: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    both = np.frombuffer(b"".join(views.to_pylist()), np.float16).reshape(-1, TEXT_CELLS + META_CELLS).astype(np.float32)
+    return [both[:, :TEXT_CELLS], both[:, TEXT_CELLS:]]
 
 
 def _probability(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x @ weights[:-1] + weights[-1], -30, 30)))
 
 
-def co_train(known: list[np.ndarray], labels: np.ndarray, unknown: list[np.ndarray]) -> list[np.ndarray]:
-    """Weights of both views after ``ROUNDS`` exchanges of confident labels."""
-    x, y = [v.copy() for v in known], [labels.astype(float), labels.astype(float)]
-    free = np.ones(len(unknown[0]), bool)
-    weights = [fit_logistic(x[v], y[v]) for v in (0, 1)]
-    for _ in range(ROUNDS):
-        for teacher, pupil in ((0, 1), (1, 0)):
-            left = np.flatnonzero(free)
-            guess = _probability(unknown[teacher][left], weights[teacher])
-            take = max(1, int(CONFIDENT_SHARE * len(free)))
-            order = np.argsort(guess)
-            sure = np.unique(np.concatenate([order[:take][guess[order[:take]] < 0.05],
-                                             order[-take:][guess[order[-take:]] > 0.95]]))
-            if len(sure):
-                x[pupil] = np.vstack([x[pupil], unknown[pupil][left[sure]]])
-                y[pupil] = np.append(y[pupil], guess[sure] > 0.5)
-                free[left[sure]] = False
-        weights = [fit_logistic(x[v], y[v]) for v in (0, 1)]
+def _total(pool: DataFrame, part: Callable[[list[np.ndarray]], np.ndarray]) -> np.ndarray | float:
+    """The sum of ``part`` over all documents of ``pool``; 0 if there are none."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(part(_unpacked(batch.column("views").slice(at, 4096)))
+                    for batch in batches for at in range(0, len(batch), 4096))
+        if isinstance(total, np.ndarray):
+            yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId() % 16], pa.int32()),
+                                              pa.array([total.tobytes()], pa.binary())], ["slot", "total"])
+
+    def add(group: pa.Table) -> pa.Table:
+        return pa.table({"total": pa.array([sum(map(np.frombuffer, group["total"].to_pylist())).tobytes()], pa.binary())})
+
+    # Added up on the cluster first, so that the driver receives a fixed number of sums.
+    sums = pool.mapInArrow(run, "slot int, total binary").groupBy("slot").applyInArrow(add, "total binary").collect()
+    return sum(np.frombuffer(row["total"]) for row in sums)
+
+
+def lessons(views: list[np.ndarray], taught: list[tuple]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The label that each view was given for every document (NaN if none), and
+    which documents are still free.  ``taught`` lists (teacher, its weights, the
+    log odds up to which it taught 0 and from which it taught 1) in order."""
+    given, free = [np.full(len(views[0]), np.nan) for _ in views], np.ones(len(views[0]), bool)
+    for teacher, weights, low, high in taught:
+        odds = views[teacher] @ weights[:-1] + weights[-1]
+        sure = free & ((odds <= low) | (odds >= high))
+        given[1 - teacher][sure] = odds[sure] > 0
+        free &= ~sure
+    return given, free
+
+
+def _newton_sums(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Loss, number of rows, slope and curvature of a logistic regression at ``weights``."""
+    x = np.column_stack([x, np.ones(len(x))])
+    odds = x @ weights
+    p = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+    return np.concatenate([[np.sum(np.logaddexp(0, odds) - y * odds), len(y)], x.T @ (p - y),
+                           ((x * (p * (1 - p))[:, None]).T @ x).ravel()])
+
+
+def _refit(known: list[np.ndarray], labels: np.ndarray, pool: DataFrame, taught: list[tuple],
+           weights: list[np.ndarray], worth: float = 1.0) -> list[np.ndarray]:
+    """Both views fitted to the labelled documents and to what they were taught
+    (each such document counts as ``worth`` labelled ones), by Newton's method
+    from ``weights`` on; a step that raises the loss is halved."""
+    def sums(at: list[np.ndarray]) -> Callable[[list[np.ndarray]], np.ndarray]:
+        def part(views: list[np.ndarray]) -> np.ndarray:
+            given, _ = lessons(views, taught)
+            return np.concatenate([_newton_sums(x[~np.isnan(y)], y[~np.isnan(y)], w) for x, y, w in zip(views, given, at)])
+        return part
+
+    best, trial = [(np.inf, w, None) for w in weights], list(weights)
+    for _ in range(30):
+        total = worth * _total(pool, sums(trial)) + np.concatenate([_newton_sums(x, labels, w) for x, w in zip(known, trial)])
+        moved = False
+        for v, part in enumerate(np.split(total, [2 + len(trial[0]) * (len(trial[0]) + 1)])):
+            size, ridge = len(trial[v]), PENALTY * part[1]
+            loss = part[0] + ridge / 2 * np.sum(trial[v][:-1] ** 2)
+            if loss <= best[v][0]:
+                slope = part[2:2 + size] + ridge * np.append(trial[v][:-1], 0)
+                step = np.linalg.solve(part[2 + size:].reshape(size, size) + (ridge + 1e-9) * np.eye(size), slope)
+                gain = slope @ step / part[1]
+            else:
+                step, gain = best[v][2] / 2, np.inf
+            best[v] = (loss, trial[v], step) if loss <= best[v][0] else (*best[v][:2], step)
+            trial[v] = best[v][1] - step
+            moved |= gain > 1e-5
+        if not moved:
+            break
+    return [w for _, w, _ in best]
+
+
+def co_train(known: list[np.ndarray], labels: np.ndarray, pool: DataFrame) -> list[np.ndarray]:
+    """Weights of both views after ``ROUNDS`` exchanges of confident labels over
+    all documents of ``pool``, which together weigh no more than the labelled ones."""
+    weights, taught, size = [fit_logistic(x, labels) for x in known], [], pool.count()
+    for _ in range(ROUNDS if size else 0):
+        for teacher in (0, 1):
+            def spread(views: list[np.ndarray], teacher=teacher, own=weights[teacher], before=tuple(taught)) -> np.ndarray:
+                _, free = lessons(views, before)
+                odds = views[teacher][free] @ own[:-1] + own[-1]
+                return np.histogram(np.clip(odds, -30, 30), LOG_ODDS)[0].astype(float)
+
+            counts, take = _total(pool, spread), max(1, CONFIDENT_SHARE * size)
+            low = LOG_ODDS[1:][min(np.searchsorted(np.cumsum(counts), take), len(counts) - 1)]
+            high = LOG_ODDS[:-1][::-1][min(np.searchsorted(np.cumsum(counts[::-1]), take), len(counts) - 1)]
+            taught.append((teacher, weights[teacher], min(low, -SURE), max(high, SURE)))
+        weights = _refit(known, labels, pool, taught, weights, min(1.0, len(labels) / size))
     return weights
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> list[np.ndarray] | None:
     """Weights of the content view, the metadata view and their combination, or
     ``None`` if the labels do not hold both classes."""
-    known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    counts = known.count(), docs.count()
-    shares = sample / max(counts[0], 1), sample / max(counts[1] - counts[0], 1)
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6
+    known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").cast("int").alias("quality"))
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6 < sample / max(known.count(), 1)
     # Drawn before the join, so that only sampled texts move.
-    rows = _views(docs, "doc_id").where(draw < max(shares)).join(known.where(draw < max(shares)), "doc_id", "left")
-    rows = rows.where(draw < F.when(F.col("quality").isNotNull(), shares[0]).otherwise(shares[1]))
-    rows = rows.select("text", "lang_cell", "source_cell", F.coalesce("quality", F.lit(-1)).cast("int").alias("quality"),
-                       F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(4)).cast("int").alias("fold"))
-    table = rows.mapInArrow(_vectors, "views binary, quality int, fold int").toArrow()
-    quality, fold = table["quality"].to_numpy(), table["fold"].to_numpy()
-    if len(np.unique(quality[(quality >= 0) & (fold > 0)])) < 2 or len(np.unique(quality[(quality >= 0) & (fold == 0)])) < 2:
+    rows = _views(docs, "doc_id").where(draw).join(known.where(draw), "doc_id").withColumn(
+        "fold", F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(4)).cast("int"))
+    table = rows.mapInArrow(_vectors("quality", "fold"), "views binary, quality int, fold int").toArrow()
+    quality, checked = table["quality"].to_numpy(), table["fold"].to_numpy() == 0
+    if len(np.unique(quality[~checked])) < 2 or len(np.unique(quality[checked])) < 2:
         return None
-    both = np.frombuffer(b"".join(table["views"].to_pylist()), np.float32).reshape(-1, TEXT_CELLS + META_CELLS)
-    views = [both[:, :TEXT_CELLS], both[:, TEXT_CELLS:]]
-    taught, checked, unknown = (quality >= 0) & (fold > 0), (quality >= 0) & (fold == 0), quality < 0
-    weights = co_train([v[taught] for v in views], quality[taught], [v[unknown] for v in views])
+    views = _unpacked(table["views"])
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    pool = (_views(docs, "doc_id").mapInArrow(_vectors("doc_id"), f"views binary, doc_id {kind}")
+            .join(known, "doc_id", "left_anti").select("views").transform(stored))
+    weights = co_train([v[~checked] for v in views], quality[~checked], pool)
     logits = np.column_stack([v[checked] @ w[:-1] + w[-1] for v, w in zip(views, weights)])
     return [*weights, fit_logistic(logits, quality[checked])]
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, examples: DataFrame | None = None,
+                  sample: int = SAMPLE) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``; ``lang`` and ``source``
     if present): the ``quality`` probability and ``kept`` (0.5 or more).
 
-    A null text is scored like an empty one.  If ``labels`` (``doc_id``,
-    ``quality`` 0 or 1) lacks one of the classes, every document has quality 1.
+    ``labels`` has ``doc_id`` and ``quality`` (0 or 1) for documents of ``examples``,
+    by default ``docs``; the model is learned from all of these.  A null text is
+    scored like an empty one.  If the labels lack one of the classes, every document
+    has quality 1.
     """
-    weights = train(docs, labels, sample)
+    weights = train(docs if examples is None else examples, labels, sample)
     if weights is None:
         return docs.select("doc_id", F.lit(1.0).alias("quality"), F.lit(True).alias("kept"))
     model = docs.sparkSession.sparkContext.broadcast(weights)
