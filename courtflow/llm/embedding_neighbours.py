@@ -9,7 +9,8 @@ its surroundings, and the range around it grows until no new vector is similar
 enough.  Similarity is verified in double precision.
 
 An audit compares a bounded sample of vectors with all others; while the recall is
-too low, the shards overlap more and the graph is built again.
+too low, the shards overlap more and the graph is built again.  If that does not
+help, all vectors of a label are compared in blocks.
 
 Equal vectors are one node with a weight, so copies cost nothing.
 """
@@ -33,6 +34,7 @@ OVERLAP = 3                    # shards of a vector
 DEGREE, CANDIDATES, SPREAD = 16, 48, 1.2
 BEAM, STEPS, MARGIN = 24, 48, 0.02
 AUDITED, RECALL = 400, 0.95
+BLOCK = 2000                   # vectors of a block where all are compared
 
 
 def _unit(vectors: pa.Array) -> np.ndarray:
@@ -217,7 +219,8 @@ def _search(cosine: float):
 
 
 def _audit(nodes: DataFrame, found: DataFrame, cosine: float) -> float:
-    """The share of all links of a bounded sample of nodes that the search found."""
+    """The share of its links that the search found for a node, on average over a
+    bounded sample of nodes with links, so that a large group outweighs no other."""
     share = min(1.0, 1.5 * AUDITED / max(nodes.count(), 1))
     sample = (nodes.where(F.pmod(F.xxhash64("node", F.lit("audit")), F.lit(1_000_000)) / 1e6 < share)
               .limit(4 * AUDITED).join(found, "node").select("label", "node", "links", "embedding").toArrow())
@@ -228,18 +231,48 @@ def _audit(nodes: DataFrame, found: DataFrame, cosine: float) -> float:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labels, ids, queries = shared.value
-        total = 0
+        total = np.zeros(len(ids), np.int64)
         for batch in batches:
             for at in range(0, len(batch), 2000):
                 part = batch.slice(at, 2000)
                 near = queries @ _unit(part.column("embedding")).T >= cosine
                 near &= labels[:, None] == part.column("label").to_numpy()
                 near &= ids[:, None] != part.column("node").to_numpy()
-                total += int((near @ part.column("weight").to_numpy()).sum())
-        yield pa.RecordBatch.from_arrays([pa.array([total])], ["n"])
+                total += near @ part.column("weight").to_numpy()
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["place", "n"])
 
-    every = nodes.select("label", "node", "weight", "embedding").mapInArrow(count, "n long").agg(F.sum("n")).first()[0]
-    return 1.0 if not every else float(np.sum(sample["links"].to_numpy())) / every
+    every = (nodes.select("label", "node", "weight", "embedding").mapInArrow(count, "place long, n long")
+             .groupBy("place").agg(F.sum("n").alias("n")).toArrow())
+    if not len(every):
+        return 1.0
+    return float(np.mean(sample["links"].to_numpy()[every["place"].to_numpy()] / every["n"].to_numpy()))
+
+
+def _compare_all(nodes: DataFrame, cosine: float) -> DataFrame:
+    """What the search returns (``node``, ``links``, ``root``), from all pairs of a
+    label; a node has one row per block that it was compared with."""
+    def run(pair: pa.Table) -> pa.Table:
+        own, low, high = (pair[c].to_numpy() for c in ("own", "low", "high"))
+        first, second = np.flatnonzero(own == low), np.flatnonzero(own == high)
+        vectors, weight = _unit(pair["embedding"].combine_chunks()), pair["weight"].to_numpy()
+        near = vectors[first] @ vectors[second].T >= cosine
+        links = np.zeros(len(own), np.int64)
+        if low[0] == high[0]:
+            np.fill_diagonal(near, False)
+        else:
+            links[second] = weight[first] @ near
+        links[first] = near @ weight[second]
+        a, b = np.nonzero(near)
+        return pa.table({"node": pair["node"], "links": links,
+                         "root": pair["node"].to_numpy()[local_roots(len(own), first[a], second[b])]})
+
+    blocks = nodes.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    placed = (nodes.join(blocks, "label").withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
+    return (placed.select("label", "node", "weight", "embedding", "own", F.least("own", "other").alias("low"),
+                          F.greatest("own", "other").alias("high"))
+            .groupBy("label", "low", "high").applyInArrow(run, "node long, links long, root long"))
 
 
 def near_vectors(vectors: DataFrame, cosine: float = 0.98, overlap: int = OVERLAP) -> DataFrame:
@@ -272,7 +305,11 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98, overlap: int = OVERLA
         found = (region.groupBy("label", "shard").applyInArrow(_search(cosine), "node long, links long, root long")
                  .transform(stored))
         links = found.where(F.col("links").isNotNull()).select("node", "links")
-        if overlap >= 4 * OVERLAP or _audit(nodes, links, cosine) >= RECALL:
+        if _audit(nodes, links, cosine) >= RECALL:
+            break
+        if overlap >= 4 * OVERLAP:
+            found = _compare_all(nodes, cosine).transform(stored)
+            links = found.groupBy("node").agg(F.sum("links").alias("links"))
             break
         overlap *= 2
     components = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
