@@ -27,6 +27,7 @@ from courtflow.llm.text_arrays import LOWER, mix, slices, span_hashes, word_span
 from courtflow.sources.tables import table_path
 
 SAMPLE_ONE_IN = 16
+TEXT_BYTES = 1 << 20           # texts whose phrases are counted at a time
 FIELD_BITS = 1 << 26           # 8 MB: the most that is sent to the driver and to each task
 BITS = 64
 UNKNOWN = "und"
@@ -108,7 +109,7 @@ def _counter(longest: int, known, before):
         for batch in batches:
             languages = batch.column("lang").dictionary_encode()
             for number, language in enumerate(languages.dictionary.to_pylist()):
-                for _, data, offsets in slices(batch.filter(pc.equal(languages.indices, number))):
+                for _, data, offsets in slices(batch.filter(pc.equal(languages.indices, number)), limit=TEXT_BYTES):
                     for length, phrases, places, counts in _phrase_counts(data, offsets, language, longest, *fields):
                         n = len(phrases)
                         yield pa.RecordBatch.from_arrays(
@@ -144,8 +145,8 @@ def frequent_phrases(docs: DataFrame, least: int = 10, longest: int = 3, sample_
     context = docs.sparkSession.sparkContext
     texts = docs.select("text", F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"))
     sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(sample_one_in)) == 0)
-    # A phrase at the limit stands least / sample_one_in times in the sample; half of that leaves room for chance.
-    proposed = _count(sample, longest - 1).where(F.col("n") >= max(1, least // (2 * sample_one_in)))
+    # A phrase at the limit stands least / sample_one_in times in the sample; one that stands there once is chance.
+    proposed = _count(sample, longest - 1).where(F.col("n") >= max(2, least // sample_one_in))
     known, before, passes = context.broadcast(_bit_field(proposed)), None, []
     while True:
         found = stored(_count(texts, longest, known, before).where(F.col("n") >= least))
