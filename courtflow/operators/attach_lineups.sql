@@ -1,7 +1,7 @@
 -- uses: clean_events, period_starters_wide, substitution_lineups
 -- Both sides' five on every event: starters on the period's first event,
--- the lineup after each of the side's substitutions, filled forward, then
--- backward; unknown is empty.
+-- the lineup after each of the side's substitutions, filled forward; unknown
+-- is empty.
 WITH e AS (
   SELECT game_id, event_no, period,
          event_no = min(event_no) OVER (PARTITION BY game_id, period) AS is_first
@@ -17,12 +17,8 @@ WITH e AS (
   LEFT JOIN substitution_lineups AS s ON s.game_id = e.game_id AND s.event_no = e.event_no
 )
 SELECT game_id, event_no, period,
-       coalesce(last_value(hv IGNORE NULLS) OVER back, first_value(hv IGNORE NULLS) OVER ahead,
-                []::VARCHAR[]) AS lineup_home,
-       coalesce(last_value(av IGNORE NULLS) OVER back, first_value(av IGNORE NULLS) OVER ahead,
-                []::VARCHAR[]) AS lineup_away
+       coalesce(last_value(hv IGNORE NULLS) OVER back, []::VARCHAR[]) AS lineup_home,
+       coalesce(last_value(av IGNORE NULLS) OVER back, []::VARCHAR[]) AS lineup_away
 FROM v
 WINDOW back AS (PARTITION BY game_id, period ORDER BY event_no
-                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
-       ahead AS (PARTITION BY game_id, period ORDER BY event_no
-                 ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)

@@ -147,8 +147,9 @@ def with_lineups(events: DataFrame, starters_wide: DataFrame, sub_lineups: DataF
 
     Within (game, period) in event order each side takes its starters on the
     period's first event (even when that event is a substitution), its
-    lineup after each of its own substitutions, otherwise the nearest earlier
-    value, and before any value the nearest later one.  Unknown is empty.
+    lineup after each of its own substitutions, and otherwise the nearest
+    earlier value.  A side without starters is unknown, and empty, until its
+    first substitution.
     """
     wide = starters_wide.select(
         "game_id", "period",
@@ -158,11 +159,6 @@ def with_lineups(events: DataFrame, starters_wide: DataFrame, sub_lineups: DataF
                                F.col("lineup_after").alias("_after"))
     period = Window.partitionBy("game_id", "period")
     back = period.orderBy("event_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # Rows before a side's first known lineup take the nearest later one,
-    # which is the first known value of the period: a whole-partition frame
-    # (linear) instead of a current-row-to-end frame (quadratic).
-    whole = period.orderBy("event_no").rowsBetween(Window.unboundedPreceding,
-                                                   Window.unboundedFollowing)
     first = F.col("event_no") == F.min("event_no").over(period)
 
     def side_value(start: str, side: str) -> F.Column:
@@ -177,8 +173,7 @@ def with_lineups(events: DataFrame, starters_wide: DataFrame, sub_lineups: DataF
     fill = {}
     for side in ("home", "away"):
         val = F.col(f"_{side}_val")
-        fill[f"lineup_{side}"] = F.coalesce(F.last(val, True).over(back),
-                                            F.first(val, True).over(whole), empty_strings())
+        fill[f"lineup_{side}"] = F.coalesce(F.last(val, True).over(back), empty_strings())
     return (filled.withColumns(fill)
             .drop("_home_start", "_away_start", "_sub_side", "_after", "_home_val", "_away_val"))
 

@@ -114,12 +114,12 @@ def games_for_teams(spark: SparkSession, root: str, teams: Sequence[str] = DEFAU
 
 def clean_events(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned events, written as a table and read back."""
-    return write_and_read(pipeline(spark, root).clean.select(*ev.CLEAN_EVENT_COLUMNS),
+    return write_and_read(pipeline(spark, root).cleaned,
                           "clean_events")
 
 
 def _events(spark: SparkSession, root: str, *cols: str) -> DataFrame:
-    return pipeline(spark, root).events.select(*ev.EVENT_KEY, *cols)
+    return pipeline(spark, root).scored_events.select(*ev.EVENT_KEY, *cols)
 
 
 def shot_points(spark: SparkSession, root: str) -> DataFrame:
@@ -156,21 +156,21 @@ def classify_plays(spark: SparkSession, root: str) -> DataFrame:
 
 
 def game_final_score(spark: SparkSession, root: str) -> DataFrame:
-    return ev.game_final_score(pipeline(spark, root).events)
+    return ev.game_final_score(pipeline(spark, root).scored_events)
 
 
 # -- lineups ------------------------------------------------------------------
 
 def first_substitutions(spark: SparkSession, root: str) -> DataFrame:
-    return pipeline(spark, root).first_substitutions
+    return lu.first_substitutions(pipeline(spark, root).cleaned)
 
 
 def period_starters(spark: SparkSession, root: str) -> DataFrame:
-    return pipeline(spark, root).starters
+    return lu.period_starters(pipeline(spark, root).cleaned)
 
 
 def period_starters_wide(spark: SparkSession, root: str) -> DataFrame:
-    return pipeline(spark, root).starters_wide
+    return lu.period_starters_wide(period_starters(spark, root))
 
 
 def substitution_lineups(spark: SparkSession, root: str) -> DataFrame:
@@ -189,7 +189,7 @@ def lineup_size_check(spark: SparkSession, root: str) -> DataFrame:
 # -- plays and stints ---------------------------------------------------------
 
 def index_plays(spark: SparkSession, root: str) -> DataFrame:
-    return st.index_plays(pipeline(spark, root).clean).select("game_id", "event_no", "play_no")
+    return st.index_plays(pipeline(spark, root).cleaned).select("game_id", "event_no", "play_no")
 
 
 def global_play_index(spark: SparkSession, root: str) -> DataFrame:

@@ -12,9 +12,12 @@ Stages, each a DataFrame built lazily so Catalyst plans the whole job:
 6. ``player_plays``     one row per play and on-court player with stint,
                         stint timing and stint minute
 
-Stage 2 is shuffled by ``game_id`` once and checkpointed; everything after
-it is keyed by ``game_id`` first, so the windows, joins and aggregates of
-stages 3-6 reuse that partitioning and add no shuffle of the events.
+Stage 2 is shuffled by ``game_id`` once; everything after it is keyed by
+``game_id`` first, so the windows, joins and aggregates of stages 3-6 reuse that
+partitioning and add no shuffle of the events.  From stage 4 on the plan branches
+(starters, substitutions and events come from the same rows), so stage 2 is
+checkpointed there.  Jobs that need no lineups use ``cleaned`` and
+``scored_events``: they write nothing and scan only the columns they need.
 """
 
 from __future__ import annotations
@@ -59,26 +62,42 @@ class Pipeline:
     games: DataFrame
     restrict: bool = False
     uniform_minutes: bool = False
+    # Share of all games that are in ``games``; sizes the partitions of a selection.
+    share: float = 1.0
 
     @classmethod
     def from_tables(cls, play_by_play: DataFrame, game_logs: DataFrame,
                     teams: Sequence[str] | None = None, seasons: Sequence[int] | None = None,
                     uniform_minutes: bool = False) -> "Pipeline":
         games = select_games(game_logs, teams, seasons)
-        restrict = teams is not None or seasons is not None
-        return cls(play_by_play, games, restrict, uniform_minutes)
+        if teams is None and seasons is None:
+            return cls(play_by_play, games, uniform_minutes=uniform_minutes)
+        share = games.count() / max(1, select_games(game_logs).count())
+        return cls(play_by_play, games, True, uniform_minutes, share)
 
     @cached_property
-    def clean(self) -> DataFrame:
+    def cleaned(self) -> DataFrame:
         raw = self.play_by_play
-        partitions = partitions_for(raw)
+        partitions = partitions_for(raw, self.share)
         if self.restrict:
             raw = raw.join(self.games.select("game_id"), "game_id", "left_semi")
-        return cut_lineage(ev.clean_events(raw, self.games, partitions))
+        return ev.clean_events(raw, self.games, partitions)
+
+    @cached_property
+    def clean(self) -> DataFrame:
+        return cut_lineage(self.cleaned)
+
+    @cached_property
+    def scored_events(self) -> DataFrame:
+        return self._with_values(self.cleaned)
 
     @cached_property
     def events(self) -> DataFrame:
-        df = ev.with_shot_points(self.clean)
+        return self._with_values(self.clean)
+
+    @staticmethod
+    def _with_values(clean: DataFrame) -> DataFrame:
+        df = ev.with_shot_points(clean)
         df = ev.with_running_score(df)
         df = ev.with_game_clock(df)
         df = ev.with_score_margin(df)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from contextlib import contextmanager
+from math import ceil
 
 from pyspark.sql import SparkSession
 
@@ -65,7 +66,6 @@ def ensure_work_dir(spark: SparkSession, fallback: str) -> str:
     current = checkpoint_dir(spark)
     if current:
         return current
-    spark.conf.set("spark.checkpoint.dir", fallback)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
 
@@ -128,8 +128,9 @@ def input_bytes(df) -> int:
     return total
 
 
-def partitions_for(df, bytes_per_partition: int = INPUT_BYTES_PER_PARTITION) -> int:
-    """Partitions for per-game work over ``df``: one per ``bytes_per_partition``
-    of input, and never fewer than ``spark.sql.shuffle.partitions``."""
+def partitions_for(df, share: float = 1.0, bytes_per_partition: int = INPUT_BYTES_PER_PARTITION) -> int:
+    """Partitions for per-game work over a ``share`` of ``df``: one per
+    ``bytes_per_partition`` of input, and never fewer than
+    ``spark.sql.shuffle.partitions``."""
     floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(floor, -(-input_bytes(df) // bytes_per_partition))
+    return max(floor, ceil(share * input_bytes(df) / bytes_per_partition))

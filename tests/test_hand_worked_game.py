@@ -148,3 +148,14 @@ def test_actor_box_score(game):
     assert made[("A4", 1, 2)]["total_ft_made"] == 2
     assert made[("A4", 1, 2)]["total_ft_attempt"] == 2
     assert box.where(F.col("total_3pt_made") > 0).count() == 1
+
+
+def test_side_without_starters(spark):
+    """Made up: nobody of the home team acts before its only substitution, which names no
+    leaving player, so its lineup is unknown until then."""
+    rows = [(GAME, 1, 1, 1, 1, 1, "12:00", 12, 0, "A1", None, None, "AWY", None, None, None, "A1 Layup", T0, T0),
+            (GAME, 2, 2, 8, 0, 1, "11:00", 11, 0, None, "H1", None, "HOM", "HOM", None, "SUB", None, T0, T0),
+            (GAME, 3, 3, 1, 1, 1, "10:00", 10, 0, "A1", None, None, "AWY", None, None, None, "A1 Layup", T0, T0)]
+    logs = [(2020, 1, GAME, dt.date(2020, 1, 1), "HOM", "AWY", "H", "Regular Season", "Home", T0)]
+    own = Pipeline.from_tables(spark.createDataFrame(rows, schemas.PLAY_BY_PLAY), spark.createDataFrame(logs, schemas.GAME_LOGS))
+    assert by_event(own.lineups, "lineup_home", "lineup_away") == {1: ([], ["A1"]), 2: (["H1"], ["A1"]), 3: (["H1"], ["A1"])}

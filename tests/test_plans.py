@@ -59,3 +59,10 @@ def test_scans_read_only_needed_columns(spark, odd_dir):
 def test_season_filter_reaches_the_scan(spark, odd_dir):
     plan = plan_of(jobs.games_for_teams(spark, odd_dir, teams=["QRV"], seasons=[2020]))
     assert "PushedFilters" in plan
+
+
+@pytest.mark.parametrize("name", ["shot_points", "game_clock", "classify_plays", "period_starters", "index_plays"])
+def test_event_jobs_write_nothing_and_scan_only_their_columns(spark, odd_dir, name):
+    plan = plan_of(getattr(jobs, name)(spark, odd_dir))
+    assert "ExistingRDD" not in plan, plan
+    assert "event_ts" not in plan and "received_at" not in plan
