@@ -10,6 +10,7 @@ more than its partial aggregates.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -85,6 +86,21 @@ def game_minute_profile(box: DataFrame, min_games: int = 10) -> DataFrame:
     return _profile(with_active_minute(box), ["player", "total_minutes_game"], min_games)
 
 
+def fatigue_report(player_plays: DataFrame) -> DataFrame:
+    """The four fatigue profiles in one table: own output (``scope`` actor) and everything
+    that happens while on court (on_court), by minute of the stint and by active minute
+    of the game (``profile`` stint and game, the latter without a ``stint``)."""
+    reports = []
+    for scope in (ACTOR, ON_COURT):
+        box = minute_box_score(player_plays, scope)
+        for name, profile, minute in (("stint", stint_minute_profile(box), "minute_cat"),
+                                      ("game", game_minute_profile(box).withColumn("stint", F.lit(None).cast("long")), "total_minutes_game")):
+            values = ["n"] + [f"{kind}_{m}" for m in MEASURES for kind in ("mean", "sd")]
+            reports.append(profile.select(F.lit(scope).alias("scope"), F.lit(name).alias("profile"), "player", "stint",
+                                          F.col(minute).cast("long").alias("minute"), *values))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def players_of_teams(player_plays: DataFrame, teams: Sequence[str]) -> DataFrame:
     """Distinct players seen on a listed team's side."""
     on_team = (((F.col("side") == "Home") & in_values("home_team", teams))

@@ -9,22 +9,30 @@ keyword arguments; the pipeline jobs cover every game in the tables.
 from __future__ import annotations
 
 import hashlib
+import logging
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtflow.operators import analysis as an
 from courtflow.operators import events as ev
+from courtflow.operators import forecasts
+from courtflow.operators import impact
 from courtflow.operators import lineups as lu
+from courtflow.operators import names as nm
 from courtflow.operators import quality
+from courtflow.operators import shooting
 from courtflow.operators import stats
 from courtflow.operators import stints as st
 from courtflow.plans import storage
 from courtflow.plans.pipeline import Pipeline, player_event_table
 from courtflow.session import apply_settings, work_path, work_root
 from courtflow.sources import tables
+from courtflow.sources.store import cut_lineage
+
+LOG = logging.getLogger(__name__)
 
 HOT_TEAM = "QRV"
 DEFAULT_TEAMS = (HOT_TEAM,)
@@ -347,6 +355,74 @@ def player_photo_lookup(spark: SparkSession, root: str,
     return an.player_photo_lookup(tables.read_players(spark, root), wanted)
 
 
+# -- what players change --------------------------------------------------------
+
+def adjusted_plus_minus(spark: SparkSession, root: str, penalty: float = 1000.0) -> DataFrame:
+    """Every player's rating by the margin they bring, others on court accounted for."""
+    return impact.adjusted_plus_minus(cut_lineage(lineup_stint_scoring(spark, root)), penalty)
+
+
+def teammate_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's own scoring with and without every teammate on court."""
+    return impact.teammate_effect(pipeline(spark, root).plays)
+
+
+def stint_fatigue_delta(spark: SparkSession, root: str) -> DataFrame:
+    """Made-shot rate in the last against the first minute of stints, with an interval."""
+    return shooting.stint_fatigue_delta(pipeline(spark, root).player_plays)
+
+
+def shot_difficulty_fatigue(spark: SparkSession, root: str) -> DataFrame:
+    """Made shots per stint minute beside what shots of that distance usually yield."""
+    return shooting.shot_difficulty_fatigue(pipeline(spark, root).player_plays)
+
+
+def resolve_players(spark: SparkSession, root: str) -> DataFrame:
+    """The dictionary id of every player name and team in the feed."""
+    return nm.resolve_players(tables.read_play_by_play(spark, root), tables.read_players(spark, root))
+
+
+# -- forecasts ------------------------------------------------------------------
+
+def played_seasons(spark: SparkSession, root: str) -> list[int]:
+    """The seasons that have events, oldest first."""
+    played = tables.read_play_by_play(spark, root).select("game_id").distinct()
+    rows = resolve_games(spark, root).join(played, "game_id", "left_semi").select("season").distinct().collect()
+    return sorted(row["season"] for row in rows if row["season"] is not None)
+
+
+def win_probability(spark: SparkSession, root: str) -> DataFrame:
+    """Home's chance to win before every event of the latest season, learned from earlier
+    ones.  Without an earlier season there are no rows."""
+    *earlier, latest = played_seasons(spark, root) or [None]
+    scored = pipeline(spark, root, seasons=[latest]).scored_events
+    if not earlier:
+        return forecasts.win_probability(scored.limit(0), {"lead": 0.0, "urgent_lead": 0.0, "home": 0.0})
+    past = pipeline(spark, root, seasons=earlier).scored_events
+    game = Window.partitionBy("game_id")
+    final = past.withColumns({"home_points": F.sum("shot_home").over(game), "away_points": F.sum("shot_away").over(game)})
+    return forecasts.win_probability(scored, forecasts.train_win_model(final))
+
+
+def points_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Points that each player should score in each game of the latest season, given the
+    time on court; the log tells the error beside that of a constant forecast."""
+    *earlier, latest = played_seasons(spark, root) or [None]
+    p = pipeline(spark, root)
+    time = st.player_minutes_played(p.player_plays).groupBy("player", "game_id").agg(F.sum("stint_secs").alias("stint_secs"))
+    totals = an.player_game_totals(an.minute_box_score(p.player_plays, an.ACTOR)).select("player", "game_id", "points")
+    games = cut_lineage(time.join(totals, ["player", "game_id"], "left").na.fill(0, ["points"])
+                        .join(p.games.select("game_id", "season"), "game_id"))
+    past = games.where(F.col("season").isin(earlier))
+    scored = games.where(F.col("season") == latest if earlier else F.lit(False))
+    forecast = forecasts.points_forecast(scored, forecasts.scoring_rates(past))
+    constant = past.agg(F.avg("points")).first()[0]
+    errors = forecasts.forecast_errors(forecast, constant or 0.0).first()
+    LOG.info("points forecast: %d player games, error %s, always %s points: error %s",
+             errors["n"], errors["error"], constant, errors["constant_error"])
+    return forecast
+
+
 # -- stored tables ------------------------------------------------------------
 
 def table_location(spark: SparkSession, name: str, root: str) -> str:
@@ -378,6 +454,15 @@ def append_new_games(spark: SparkSession, root: str) -> DataFrame:
                                     table_location(spark, "player_plays_appended", root))
 
 
+def fatigue_report(spark: SparkSession, root: str) -> DataFrame:
+    """All fatigue profiles, from the stored player-play table after newly delivered games
+    have been added to it."""
+    apply_settings(spark)
+    stored = storage.append_new_games(tables.read_play_by_play(spark, root), tables.read_game_logs(spark, root),
+                                      table_location(spark, "player_plays_reported", root))
+    return an.fatigue_report(stored)
+
+
 def event_store_merge(spark: SparkSession, root: str, batches: int = 4,
                       buckets: int = storage.EVENT_STORE_BUCKETS) -> DataFrame:
     """Cleaned events kept by upserting raw batches into a keyed store.

@@ -101,8 +101,8 @@ STAGED = T.StructType(list(schemas.PLAY_BY_PLAY.fields) + [T.StructField(SEASON,
 
 
 def season_positions(play_by_play: DataFrame, games: DataFrame) -> list[list]:
-    """Per season the number of delivered rows and the last delivery, oldest season
-    first and games without logs last.  Reads two columns of the feed."""
+    """Per season the number of delivered rows and the last delivery, games without
+    logs last.  Reads two columns of the feed."""
     rows = (play_by_play.select("game_id", "ingest_seq").join(games.select("game_id", SEASON), "game_id", "left")
             .groupBy(SEASON).agg(F.count(F.lit(1)).alias("n"), F.max("ingest_seq").alias("last")).collect())
     return sorted(([r[SEASON], r["n"], r["last"]] for r in rows), key=lambda p: (p[0] is None, p[0]))
@@ -113,7 +113,9 @@ def season_backfill(play_by_play: DataFrame, game_logs: DataFrame, table: str) -
 
     A season is finished once its rows are committed together with its position
     in the feed (rows and last delivery).  A restart skips finished seasons;
-    seasons that are new, or that got more deliveries since, are built.  The
+    seasons that are new, or that got more deliveries since, are built, and seasons
+    without games any more are dropped.  Games without logs go first: once
+    their logs arrive they move to a season, and are never in the table twice.  The
     events of the seasons to build are staged once, partitioned by season, and a
     restart with the same feed reuses them.
     """
@@ -122,7 +124,11 @@ def season_backfill(play_by_play: DataFrame, game_logs: DataFrame, table: str) -
     snap = snapshots.latest(spark, table)
     positions = season_positions(play_by_play, games)
     done = snap.marks.get("finished_seasons", [])
-    todo = [p for p in positions if p not in done]
+    gone = snap.values() - {p[0] for p in positions}
+    if gone:
+        done = [p for p in done if p[0] not in gone]
+        snap = snapshots.commit(spark, table, snap.without(gone, {"finished_seasons": done}))
+    todo = sorted((p for p in positions if p not in done), key=lambda p: (p[0] is not None, p[0]))
     if not todo:
         return read_player_plays(spark, table)
     staged = snap.marks.get("staged_events", {})

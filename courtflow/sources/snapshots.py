@@ -48,9 +48,15 @@ class Snapshot:
         """The next snapshot: ``new_parts`` take over their partition values
         from the older parts, which keep the rest."""
         taken = {v for p in new_parts for v in p.values}
-        kept = [Part(p.path, [v for v in p.values if v not in taken]) for p in self.parts]
-        kept = [p for p in kept if p.values]
-        return Snapshot(self.version + 1, kept + new_parts, {**self.marks, **(marks or {})})
+        return Snapshot(self.version + 1, self._parts_without(taken) + new_parts, {**self.marks, **(marks or {})})
+
+    def without(self, values: set, marks: dict | None = None) -> "Snapshot":
+        """The next snapshot, which no longer has these partition values."""
+        return Snapshot(self.version + 1, self._parts_without(values), {**self.marks, **(marks or {})})
+
+    def _parts_without(self, values: set) -> list[Part]:
+        kept = [Part(p.path, [v for v in p.values if v not in values]) for p in self.parts]
+        return [p for p in kept if p.values]
 
 
 def _fs(spark: SparkSession, path: str):

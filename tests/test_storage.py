@@ -6,9 +6,10 @@ import os
 import uuid
 
 import pytest
-from conftest import spark_rows
+from conftest import assert_same_rows, spark_rows
 from pyspark.sql import functions as F
 
+from courtflow.operators import analysis
 from courtflow.plans import jobs, storage
 from courtflow.sources import snapshots, tables
 
@@ -145,3 +146,23 @@ def test_materialize_reruns_overwrite(spark, sf0001):
     second = spark_rows(jobs.materialize_player_plays(spark, sf0001))
     assert first == second
     assert os.path.isdir(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_report_of_a_growing_feed(spark, odd_dir):
+    """The table gains whole games between runs; the report ends as that of one run."""
+    table, feed = fresh_table(spark, "reported"), tables.read_play_by_play(spark, odd_dir)
+    logs = tables.read_game_logs(spark, odd_dir)
+    for share in (F.col("game_id") % 3 == 0, F.col("game_id") % 3 <= 1, F.lit(True), F.lit(True)):
+        report = analysis.fatigue_report(storage.append_new_games(feed.where(share), logs, table))
+    once = analysis.fatigue_report(storage.append_new_games(feed, logs, fresh_table(spark, "reported-once")))
+    assert_same_rows(spark_rows(report), spark_rows(once))
+    assert report.count() > 50
+
+
+def test_backfill_moves_games_whose_logs_come_late(spark, sf0001):
+    """Without logs the games are stored under no season, with them under their own, once."""
+    feed, logs = tables.read_play_by_play(spark, sf0001), tables.read_game_logs(spark, sf0001)
+    table = fresh_table(spark, "late-logs")
+    storage.season_backfill(feed, logs.where("season < 2018"), table)
+    late = storage.season_backfill(feed, logs, table)
+    assert_same_rows(spark_rows(late), spark_rows(storage.season_backfill(feed, logs, fresh_table(spark, "all-logs"))))
