@@ -119,7 +119,8 @@ def _counter(longest: int, known, before):
 
 
 def _count(texts: DataFrame, longest: int, known=None, before=None) -> DataFrame:
-    return (texts.mapInArrow(_counter(longest, known, before), COUNTS)
+    # The tasks have added up their own counts; most phrases are rare, so adding up again before the shuffle saves nothing.
+    return (texts.mapInArrow(_counter(longest, known, before), COUNTS).repartition("lang", "length", "phrase")
             .groupBy("lang", "length", "phrase").agg(F.sum("n").alias("n"), F.first("place").alias("place")))
 
 
