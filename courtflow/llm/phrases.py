@@ -23,11 +23,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtflow.llm.storage import stored
-from courtflow.llm.text_arrays import LOWER, mix, slices, span_hashes, word_spans
+from courtflow.llm.text_arrays import LOWER, group_starts, mix, slices, span_hashes, word_spans
 from courtflow.sources.tables import table_path
 
 SAMPLE_ONE_IN = 16
-TEXT_BYTES = 1 << 20           # texts whose phrases are counted at a time
+TEXT_BYTES = 1 << 22           # texts whose phrases are counted at a time
 FIELD_BITS = 1 << 26           # 8 MB: the most that is sent to the driver and to each task
 BITS = 64
 UNKNOWN = "und"
@@ -41,9 +41,19 @@ SEPARATORS = BREAKS.copy()
 SEPARATORS[[0x20, 0x09]] = True
 
 
+def _seed(language: str) -> np.uint64:
+    """Sets the hashes of different languages apart."""
+    return mix(np.frombuffer(language.encode().ljust(8)[:8], np.uint64))[0]
+
+
+def _longer(heads: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Hashes of phrases, from those of the same phrases without their last word and of that word."""
+    return mix(heads * np.uint64(3) + words)
+
+
 def _phrase_counts(data: np.ndarray, offsets: np.ndarray, language: str, longest: int, known: np.ndarray | None,
-                   before: np.ndarray | None) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray]]:
-    """(length, phrases, their places in the bit field, counts) for the texts of one language.
+                   before: np.ndarray | None) -> Iterator[tuple[int, pa.Array, np.ndarray]]:
+    """(length, phrases, their counts) for the texts of one language.
 
     A phrase is counted if what it is without its last word and what it is without its
     first word are both ``known``, unless they were so ``before``, in the last pass.
@@ -59,15 +69,14 @@ def _phrase_counts(data: np.ndarray, offsets: np.ndarray, language: str, longest
     word_of, spelled = words.indices.to_numpy().astype(np.int64), words.dictionary
     somewhere = np.empty(len(spelled), np.int64)
     somewhere[word_of] = np.arange(len(starts))
-    seed = mix(np.frombuffer(language.encode().ljust(8)[:8], np.uint64))
-    word_hashes, word_spelled = mix(span_hashes(data, starts, ends)[somewhere] + seed), spelled
+    word_hashes, word_spelled = mix(span_hashes(data, starts, ends)[somewhere] + _seed(language)), spelled
     piece = np.cumsum(BREAKS[data])[starts] + text       # grows with every text and every break
 
     at, phrase_of, hashes = np.arange(len(starts)), word_of, word_hashes
     old = np.ones(len(spelled), bool)                    # phrases counted in earlier passes
     if before is None:
-        yield 0, pa.array([""], pa.large_string()), np.zeros(1, np.int64), np.array([len(starts)])
-        yield 1, spelled, _places(hashes), np.bincount(word_of)
+        yield 0, pa.array([""], pa.large_string()), np.array([len(starts)])
+        yield 1, spelled, np.bincount(word_of)
     for length in range(2, longest + 1):
         # Phrases a word shorter begin at ``at``; two that follow each other make a longer one.
         last = np.minimum(at[:-1] + length - 1, len(starts) - 1)
@@ -84,10 +93,10 @@ def _phrase_counts(data: np.ndarray, offsets: np.ndarray, language: str, longest
         _, first, phrase_of, counts = np.unique(head * len(word_spelled) + word_of[last], return_index=True,
                                                 return_inverse=True, return_counts=True)
         head, tail = head[first], word_of[last[first]]
-        hashes = mix(hashes[head] * np.uint64(3) + word_hashes[tail])
+        hashes = _longer(hashes[head], word_hashes[tail])
         spelled = pc.binary_join_element_wise(spelled.take(pa.array(head)), word_spelled.take(pa.array(tail)), SPACE)
         old = np.zeros(len(first), bool) if before is None else counted[first]
-        yield length, spelled.filter(pa.array(~old)), _places(hashes[~old]), counts[~old]
+        yield length, spelled.filter(pa.array(~old)), counts[~old]
 
 
 def _places(hashes: np.ndarray) -> np.ndarray:
@@ -99,7 +108,7 @@ def _has(field: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (field[place // BITS] >> (place % BITS).astype(np.uint64)) & np.uint64(1) == 1
 
 
-COUNTS = "lang string, length int, phrase string, place long, n long"
+COUNTS = "lang string, length int, phrase string, n long"
 
 
 def _counter(longest: int, known, before):
@@ -110,24 +119,40 @@ def _counter(longest: int, known, before):
             languages = batch.column("lang").dictionary_encode()
             for number, language in enumerate(languages.dictionary.to_pylist()):
                 for _, data, offsets in slices(batch.filter(pc.equal(languages.indices, number)), limit=TEXT_BYTES):
-                    for length, phrases, places, counts in _phrase_counts(data, offsets, language, longest, *fields):
+                    for length, phrases, counts in _phrase_counts(data, offsets, language, longest, *fields):
                         n = len(phrases)
                         yield pa.RecordBatch.from_arrays(
                             [pa.repeat(language, n), pa.repeat(pa.scalar(length, pa.int32()), n), phrases.cast(pa.string()),
-                             pa.array(places), pa.array(counts.astype(np.int64))], ["lang", "length", "phrase", "place", "n"])
+                             pa.array(counts.astype(np.int64))], ["lang", "length", "phrase", "n"])
     return run
 
 
 def _count(texts: DataFrame, longest: int, known=None, before=None) -> DataFrame:
     # The tasks have added up their own counts; most phrases are rare, so adding up again before the shuffle saves nothing.
     return (texts.mapInArrow(_counter(longest, known, before), COUNTS).repartition("lang", "length", "phrase")
-            .groupBy("lang", "length", "phrase").agg(F.sum("n").alias("n"), F.first("place").alias("place")))
+            .groupBy("lang", "length", "phrase").agg(F.sum("n").alias("n")))
+
+
+def _phrase_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The place of each ``phrase`` in the bit field."""
+    for batch in batches:
+        for part, data, offsets in slices(batch, "phrase"):
+            languages = part.column("lang").dictionary_encode()
+            seeds = np.array([_seed(language) for language in languages.dictionary.to_pylist()], np.uint64)
+            starts, ends, phrase = word_spans(data, offsets, SEPARATORS)
+            words = mix(span_hashes(data, starts, ends) + seeds[languages.indices.to_numpy()[phrase]])
+            bounds = group_starts(phrase, len(part))
+            hashes = words[bounds[:-1]]
+            for place in range(1, int(np.diff(bounds).max())):
+                there = bounds[:-1] + place < bounds[1:]
+                hashes[there] = _longer(hashes[there], words[bounds[:-1][there] + place])
+            yield pa.RecordBatch.from_arrays([pa.array(_places(hashes))], ["place"])
 
 
 def _bit_field(phrases: DataFrame) -> np.ndarray:
-    """The places of ``phrases`` as bits.  Spark gathers them, so the driver gets one
-    row for each 64 bits of the field at most."""
-    rows = (phrases.groupBy(F.floor(F.col("place") / BITS).cast("int").alias("at"))
+    """The places of ``phrases`` (without the empty one) as bits.  Spark gathers them, so
+    the driver gets one row for each 64 bits of the field at most."""
+    rows = (phrases.where("length > 0").select("lang", "phrase").mapInArrow(_phrase_places, "place long").groupBy(F.floor(F.col("place") / BITS).cast("int").alias("at"))
             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(place % {BITS} as int))")).alias("bits")).toArrow())
     field = np.zeros(FIELD_BITS // BITS, np.uint64)
     field[rows.column("at").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
@@ -151,9 +176,9 @@ def frequent_phrases(docs: DataFrame, least: int = 10, longest: int = 3, sample_
     known, before, passes = context.broadcast(_bit_field(proposed)), None, []
     while True:
         found = stored(_count(texts, longest, known, before).where(F.col("n") >= least))
-        passes.append(found.drop("place"))
+        passes.append(found)
         # Frequent phrases that this pass did not know of: longer ones around them are not counted yet.
-        field = known.value | _bit_field(found.where(F.col("length").between(1, longest - 1)))
+        field = known.value | _bit_field(found.where(F.col("length") < longest))
         if (field == known.value).all():
             return reduce(DataFrame.unionByName, passes)
         known, before = context.broadcast(field), known
