@@ -147,7 +147,7 @@ def loess_band(key: tuple, pdf: pd.DataFrame, keys: Sequence[str], span: float,
         m = np.eye(n) - smoother
         mm = m.T @ m
         delta1, delta2 = float(np.trace(mm)), float(np.trace(mm @ mm))
-        if delta1 > 1e-12 and delta2 > 1e-12:
+        if delta1 >= 1e-9:
             sigma = math.sqrt(float(resid @ resid) / delta1)
             quantile = student_t_quantile(0.5 + level / 2.0, delta1 * delta1 / delta2)
     out = {k: [v] * xs.size for k, v in zip(keys, key)}

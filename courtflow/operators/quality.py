@@ -8,6 +8,8 @@ when one team plays in a big share of the games).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -154,21 +156,16 @@ def late_arrival_report(pbp: DataFrame, lateness_secs: int = 300) -> DataFrame:
 def table_summary(df: DataFrame, table_name: str) -> DataFrame:
     """Per column of ``df``: position, Spark type, rows, NULLs and distinct values.
 
-    One aggregate over the table; Spark plans the distinct counts with an
-    expand and partial aggregation, so no column's values are collected.
+    Each column is counted by value on its own: it is the only one read, and what
+    is shuffled are its distinct values.
     """
-    fields = df.schema.fields
-    aggs = [F.count("*").alias("_rows")]
-    for i, field in enumerate(fields):
-        aggs += [F.count(F.col(field.name)).alias(f"_filled_{i}"),
-                 F.count_distinct(F.col(field.name)).alias(f"_distinct_{i}")]
-    summary = df.agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(field.name).alias("column_name"), F.lit(i + 1).alias("position"),
-                 F.lit(field.dataType.simpleString()).alias("type"),
-                 (F.col("_rows") - F.col(f"_filled_{i}")).alias("nulls"),
-                 F.col(f"_distinct_{i}").alias("distinct_values"))
-        for i, field in enumerate(fields)])
-    return (summary.select(F.col("_rows").alias("rows"), F.inline(rows))
-            .select(F.lit(table_name).alias("table_name"), "column_name", "position", "type",
-                    "rows", "nulls", "distinct_values"))
+    summaries = []
+    for i, field in enumerate(df.schema.fields):
+        values = df.groupBy(F.col(field.name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        summaries.append(values.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+            F.count("value").alias("distinct_values")).select(
+                F.lit(table_name).alias("table_name"), F.lit(field.name).alias("column_name"), F.lit(i + 1).alias("position"),
+                F.lit(field.dataType.simpleString()).alias("type"), "rows", "nulls", "distinct_values"))
+    return reduce(DataFrame.unionByName, summaries)

@@ -1,4 +1,5 @@
-"""Shooting and fatigue: first against last minutes of stints, and shot difficulty."""
+"""Scoring and fatigue: first against last minutes of stints, shot difficulty, and the
+minute after which scoring drops."""
 
 from __future__ import annotations
 
@@ -7,10 +8,11 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtflow.functions.columns import has_text, safe_ratio
+from courtflow.operators.impact import own_points
 
 MADE, MISSED = 1, 2
 DRAWS = 4000                   # bootstrap draws: a quantile is off by 0.25 % of the draws at 2.5 %
@@ -108,3 +110,51 @@ def shot_difficulty_fatigue(player_plays: DataFrame) -> DataFrame:
             .agg(F.sum("attempts").alias("attempts"), F.sum("made").alias("made"), F.sum(F.col("attempts") * F.col("rate")).alias("expected"))
             .select("player", "minute_cat", "attempts", "made", safe_ratio("made", "attempts").alias("made_rate"),
                     safe_ratio("expected", "attempts").alias("expected_rate")))
+
+
+# -- peak minutes -----------------------------------------------------------------
+
+def peak_minutes(player_plays: DataFrame) -> DataFrame:
+    """How many minutes each player should play: the minute of the stint, and of the time on
+    court in the game (``span``), after which the scoring rate drops most clearly.
+
+    Of all splits into minutes before and after, the one counts whose rates explain most
+    of the player's scoring; ties go to the earlier minute.  Without a split after
+    which the player scores less, minute and rates are null.  Games with the name on both
+    sides are left out for that player.
+
+    Each stint becomes one row with its length and scoring plays first, so only a few
+    rows per stint are spread over minutes.
+    """
+    own = (F.col("player") == F.col("player1")) & (own_points() > 0)
+    stints = (player_plays.groupBy("game_id", "player", "stint")
+              .agg(F.min("side").alias("side"), F.max("side").alias("other_side"), F.max("time_stint_secs").alias("secs"),
+                   F.collect_list(F.when(own, F.struct(F.col("time_since_start").alias("at"), own_points().alias("points")))).alias("scored")))
+    game = Window.partitionBy("game_id", "player")
+    earlier = F.coalesce(F.sum("secs").over(game.orderBy("stint").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = (stints.withColumns({"earlier": earlier, "one_side": F.min("side").over(game) == F.max("other_side").over(game)})
+              .where("one_side")
+              .select("player", "secs", "scored", F.inline(F.array(
+                  F.struct(F.lit("stint").alias("span"), F.lit(0).cast("long").alias("start")),
+                  F.struct(F.lit("game").alias("span"), F.col("earlier").alias("start"))))))
+    # Minute k holds what lies after 60 (k - 1) seconds, up to 60 k.
+    minutes = F.expr("""concat(
+        transform(sequence(start div 60 + 1, greatest(start div 60 + 1, (start + secs + 59) div 60)), k -> named_struct(
+            'minute', k, 'secs', greatest(0L, least(60 * k, start + secs) - greatest(60 * (k - 1), start)), 'points', 0L)),
+        transform(scored, s -> named_struct('minute', greatest(1L, (start + s.at + 59) div 60), 'secs', 0L, 'points', s.points)))""")
+    per_minute = (placed.select("span", "player", F.inline(minutes)).groupBy("span", "player", "minute")
+                  .agg(F.sum("secs").alias("secs"), F.sum("points").alias("points")))
+    player = Window.partitionBy("span", "player")
+    so_far = player.orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)
+    splits = (per_minute.select("span", "player", "minute", F.sum("secs").over(so_far).alias("b"), F.sum("points").over(so_far).alias("pb"),
+                                F.sum("secs").over(player).alias("all_secs"), F.sum("points").over(player).alias("all_points"))
+              .withColumns({"a": F.col("all_secs") - F.col("b"), "pa": F.col("all_points") - F.col("pb")})
+              .withColumn("drop", (F.col("pb") * F.col("a") - F.col("pa") * F.col("b")).cast("double")))
+    drops = (F.col("a") > 0) & (F.col("b") > 0) & (F.col("drop") > 0)
+    # a * b * (difference of the rates) squared, without its constant factor
+    weight = F.try_divide(F.col("drop") * F.col("drop"), F.col("a").cast("double") * F.col("b"))
+    best = F.max(F.when(drops, F.struct(weight.alias("weight"), (-F.col("minute")).alias("k"),
+                                        (60 * safe_ratio("pb", "b")).alias("before"), (60 * safe_ratio("pa", "a")).alias("after"))))
+    return (splits.groupBy("span", "player").agg(best.alias("best"))
+            .select("span", "player", (-F.col("best.k")).alias("peak_minutes"), F.col("best.before").alias("rate_before"),
+                    F.col("best.after").alias("rate_after")))

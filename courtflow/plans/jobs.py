@@ -12,6 +12,7 @@ import hashlib
 import logging
 import os
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from courtflow.operators import impact
 from courtflow.operators import lineups as lu
 from courtflow.operators import names as nm
 from courtflow.operators import quality
+from courtflow.operators import seasons as sn
 from courtflow.operators import shooting
 from courtflow.operators import stats
 from courtflow.operators import stints as st
@@ -372,6 +374,11 @@ def stint_fatigue_delta(spark: SparkSession, root: str) -> DataFrame:
     return shooting.stint_fatigue_delta(pipeline(spark, root).player_plays)
 
 
+def peak_minutes(spark: SparkSession, root: str) -> DataFrame:
+    """The minute per stint and per game after which each player's scoring drops most clearly."""
+    return shooting.peak_minutes(pipeline(spark, root).player_plays)
+
+
 def shot_difficulty_fatigue(spark: SparkSession, root: str) -> DataFrame:
     """Made shots per stint minute beside what shots of that distance usually yield."""
     return shooting.shot_difficulty_fatigue(pipeline(spark, root).player_plays)
@@ -382,6 +389,29 @@ def resolve_players(spark: SparkSession, root: str) -> DataFrame:
     return nm.resolve_players(tables.read_play_by_play(spark, root), tables.read_players(spark, root))
 
 
+def clutch_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Each player late in close games against the rest of the time."""
+    return sn.clutch_performance(st.explode_players(pipeline(spark, root).plays))
+
+
+def possession_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Each team's points for and against per 100 possessions and season."""
+    p = pipeline(spark, root)
+    return sn.possession_ratings(p.scored_events, p.games)
+
+
+def rest_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's playing time, scoring and shooting by days of rest."""
+    p = pipeline(spark, root)
+    totals = an.player_game_totals(an.minute_box_score(p.player_plays, an.ACTOR))
+    return sn.rest_effect(st.player_minutes_played(p.player_plays), totals, tables.read_game_logs(spark, root), p.games)
+
+
+def printed_totals_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Counted points and rebounds beside the running totals that the feed prints."""
+    return sn.printed_totals_audit(pipeline(spark, root).scored_events)
+
+
 # -- forecasts ------------------------------------------------------------------
 
 def played_seasons(spark: SparkSession, root: str) -> list[int]:
@@ -506,6 +536,23 @@ def smooth_band(spark: SparkSession, root: str, stint_limit: int = 6,
     return stats.smooth_band(points, ["player", "stint", "measure"], level=level)
 
 
+def trend_ribbons(spark: SparkSession, root: str, stint_limit: int = 6) -> DataFrame:
+    """Trend with a 95% ribbon for the whole-game profile (``curve`` game), the same of
+    everything on court (on_court_game), and the on-court stint profiles (on_court_stint)."""
+    p = pipeline(spark, root)
+    on_court = cut_lineage(an.minute_box_score(p.player_plays, an.ON_COURT))
+    whole = {"game": an.minute_box_score(p.player_plays, an.ACTOR), "on_court_game": on_court}
+    bands = []
+    for curve, box in whole.items():
+        points = stats.measures_long(an.game_minute_profile(box), ["player"], "total_minutes_game")
+        bands.append(stats.smooth_band(points, ["player", "measure"])
+                     .withColumns({"curve": F.lit(curve), "stint": F.lit(None).cast("long")}))
+    points = _stint_points(an.stint_minute_profile(on_court), stint_limit)
+    bands.append(stats.smooth_band(points, ["player", "stint", "measure"]).withColumn("curve", F.lit("on_court_stint")))
+    columns = ["curve", "player", "stint", "measure", "grid_index", "x", "fitted", "se", "lower", "upper"]
+    return reduce(DataFrame.unionByName, bands).select(*columns)
+
+
 def game_fatigue_trend(spark: SparkSession, root: str, lo: float = 0.0,
                        hi: float = 3.0) -> DataFrame:
     """Trend by active minute of the game, inputs and fit squeezed into [lo, hi]."""

@@ -103,3 +103,29 @@ def test_clamp_keeps_rows_and_nulls(spark):
     df = spark.createDataFrame([(1, -0.5), (2, 1.5), (3, 4.0), (4, None)], "k int, v double")
     out = {r["k"]: r["v"] for r in stats.clamp_columns(df, ["v"], 0.0, 3.0).collect()}
     assert out == {1: 0.0, 2: 1.5, 3: 3.0, 4: None}
+
+
+def test_ribbon_equals_a_direct_calculation(spark):
+    """The smoother's weights come from plain least squares here."""
+    rng = np.random.default_rng(3)
+    x = np.arange(1.0, 15.0)
+    y = np.sin(x / 4) + rng.normal(0, 0.2, len(x))
+
+    def weights(x0):
+        distance = np.abs(x - x0)
+        w = np.clip(1 - (distance / np.sort(distance)[int(0.75 * len(x)) - 1]) ** 3, 0, None) ** 1.5     # root of the weight
+        design = np.column_stack([np.ones_like(x), x - x0, (x - x0) ** 2])
+        return np.linalg.lstsq(design * w[:, None], np.diag(w), rcond=None)[0][0]
+
+    smoother = np.array([weights(xi) for xi in x])
+    rest = np.eye(len(x)) - smoother
+    traces = np.trace(rest @ rest.T), np.trace(rest @ rest.T @ rest @ rest.T)
+    sigma = np.sqrt(((rest @ y) ** 2).sum() / traces[0])
+    t = student_t_quantile(0.975, traces[0] ** 2 / traces[1])
+    points = spark.createDataFrame([("p", float(a), float(b)) for a, b in zip(x, y)], "player string, x double, y double")
+    found = stats.smooth_band(points, ["player"]).orderBy("grid_index").collect()
+    assert len(found) == 80
+    for row in found:
+        own = weights(row.x)
+        se = np.sqrt(own @ own) * sigma
+        assert (row.fitted, row.se, row.lower, row.upper) == pytest.approx((own @ y, se, own @ y - t * se, own @ y + t * se), rel=1e-6)
