@@ -188,9 +188,13 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> list[np.n
     """Weights of the content view, the metadata view and their combination, or
     ``None`` if the labels do not hold both classes."""
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").cast("int").alias("quality"))
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6 < sample / max(known.count(), 1)
-    # Drawn before the join, so that only sampled texts move.
-    rows = _views(docs, "doc_id").where(draw).join(known.where(draw), "doc_id").withColumn(
+    sizes = {row["quality"]: row["count"] for row in known.groupBy("quality").count().collect()}
+    # A rare class gives up to a quarter of the sample, or all that it has.
+    good, bad = (min(1.0, max(sample / sum(sizes.values()), sample / 4 / sizes[label])) if label in sizes else 1.0 for label in (1, 0))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6
+    known = known.withColumn("drawn", place < F.when(F.col("quality") == 1, good).otherwise(bad))
+    # The sample bounds the drawn labels, so they go to the texts, which stay where they are.
+    rows = _views(docs, "doc_id").join(F.broadcast(known.where("drawn").drop("drawn")), "doc_id").withColumn(
         "fold", F.pmod(F.xxhash64("doc_id", F.lit("fold")), F.lit(4)).cast("int"))
     table = rows.mapInArrow(_vectors("quality", "fold"), "views binary, quality int, fold int").toArrow()
     quality, checked = table["quality"].to_numpy(), table["fold"].to_numpy() == 0
@@ -202,7 +206,9 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> list[np.n
             .join(known, "doc_id", "left_anti").select("views").transform(stored))
     weights = co_train([v[~checked] for v in views], quality[~checked], pool)
     logits = np.column_stack([v[checked] @ w[:-1] + w[-1] for v, w in zip(views, weights)])
-    return [*weights, fit_logistic(logits, quality[checked])]
+    combined = fit_logistic(logits, quality[checked])
+    combined[-1] -= np.log(good / bad)             # undo what drawing the classes apart did to their odds
+    return [*weights, combined]
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, examples: DataFrame | None = None,

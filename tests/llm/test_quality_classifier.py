@@ -21,6 +21,16 @@ def test_stage_learns_from_documents_that_were_dropped_before(spark, tmp_path):
     assert {r.doc_id for r in kept} == set(range(1, 600, 2))
 
 
+def test_rare_class_is_learned(spark):
+    """One text in a hundred is bad, and the sample would hold about four of them."""
+    rng = np.random.default_rng(8)
+    good, bad = (["".join(rng.choice(list(own), 5)) for _ in range(100)] for own in ("abcdefg", "tuvwxyz"))
+    rows = [(i, " ".join(rng.choice(good if i % 100 else bad, 60)), int(i % 100 > 0)) for i in range(8000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int").repartition(4)
+    judged = quality_classifier.score_quality(table.drop("quality"), table.drop("text"), sample=400).collect()
+    assert {r.doc_id for r in judged if not r.kept} == set(range(0, 8000, 100))
+
+
 def test_fit_over_the_cluster_equals_the_local_one(spark):
     rng = np.random.default_rng(6)
     known = [rng.normal(size=(200, n)).astype(np.float32) / 4 for n in (quality_classifier.TEXT_CELLS, quality_classifier.META_CELLS)]
