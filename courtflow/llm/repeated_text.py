@@ -353,20 +353,23 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, with_text: bool = True
     columns of ``docs``.
 
     A null text is taken as empty.  Ids should be unique: rows that repeat an id
-    must repeat its text, and then lose the same bytes.  Texts without an id are
-    left whole.
+    must repeat its text.  They count as one document, so neither is a repeat of the
+    other, and both lose the same bytes.  Texts without an id are left whole.
     """
     # Both joins below read the same columns, so that they share one shuffle of the texts.
     every = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"),
                         *([F.struct(*other).alias("other")] if other else []))
     texts = every.where(F.col("doc_id").isNotNull())
+    # Only rows that repeat an id cost a shuffle here; finding that there are none reads the ids alone.
+    repeated_ids = texts.groupBy("doc_id").count().where("count > 1")
+    single = texts if repeated_ids.isEmpty() else texts.dropDuplicates(["doc_id"])
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(MIN_GROUPS, -(-size // GROUP_BYTES))
-    anchors = (texts.select("doc_id", "text")
+    anchors = (single.select("doc_id", "text")
                .mapInArrow(_find_anchors(length, buckets), ANCHORS))
     again = (anchors.groupBy("bucket").applyInArrow(_match_anchors, "doc_id long, first binary")
              .groupBy("doc_id").agg(F.collect_list("first").alias("firsts")))
-    repeats = (texts.join(again, "doc_id").mapInArrow(_send_contexts(length, buckets), CONTEXTS)
+    repeats = (single.join(again, "doc_id").mapInArrow(_send_contexts(length, buckets), CONTEXTS)
                .groupBy("bucket").applyInArrow(_find_repeats(length), "doc_id long, starts binary, ends binary")
                .groupBy("doc_id").agg(F.collect_list("starts").alias("starts"), F.collect_list("ends").alias("ends")))
     result = StructType.fromDDL("doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
