@@ -1,5 +1,5 @@
-"""Scoring and fatigue: first against last minutes of stints, shot difficulty, and the
-minute after which scoring drops."""
+"""Scoring and fatigue: first against last minutes of stints, shot difficulty, what a minute
+on court costs, and the minute after which scoring drops."""
 
 from __future__ import annotations
 
@@ -11,8 +11,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtflow.functions import logistic
 from courtflow.functions.columns import has_text, safe_ratio
 from courtflow.operators.impact import own_points
+from courtflow.sources.store import cut_lineage
 
 MADE, MISSED = 1, 2
 DRAWS = 4000                   # bootstrap draws: a quantile is off by 0.25 % of the draws at 2.5 %
@@ -112,6 +114,49 @@ def shot_difficulty_fatigue(player_plays: DataFrame) -> DataFrame:
                     safe_ratio("expected", "attempts").alias("expected_rate")))
 
 
+# -- cost of a minute ----------------------------------------------------------------
+
+FATIGUE_TERMS = ("base", "stint_minutes", "game_minutes", "distance", "three")
+
+
+def shots_with_minutes(player_plays: DataFrame) -> DataFrame:
+    """One row per shot: ``player``, ``outcome`` (1 if made) and the values of the fatigue model.
+
+    ``game_minutes`` counts the player's earlier stints too.  Games with the name on both
+    sides are left out for that player.  Only shots travel to their stint, and one row
+    per stint to its game.
+    """
+    is_shot = (F.col("player") == F.col("player1")) & F.col("event_type").isin(MADE, MISSED)
+    shot = F.struct("event_type", "time_since_start", "home_text", "away_text")
+    stints = (player_plays.groupBy("game_id", "player", "stint")
+              .agg(F.min("side").alias("side"), F.max("side").alias("other_side"), F.max("time_stint_mins").alias("mins"),
+                   F.collect_list(F.when(is_shot, shot)).alias("shots")))
+    game = Window.partitionBy("game_id", "player")
+    earlier = F.coalesce(F.sum("mins").over(game.orderBy("stint").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    placed = (stints.withColumns({"earlier": earlier, "one_side": F.min("side").over(game) == F.max("other_side").over(game)})
+              .where("one_side").select("player", "earlier", F.inline("shots")))
+    minutes = F.col("time_since_start") / 60.0
+    return with_description(placed).select(
+        "player", (F.col("event_type") == MADE).cast("double").alias("outcome"), F.lit(1.0).alias("base"),
+        minutes.alias("stint_minutes"), (minutes + F.col("earlier")).alias("game_minutes"),
+        F.coalesce("distance", F.lit(0)).cast("double").alias("distance"),
+        F.coalesce("three", F.lit(False)).cast("double").alias("three"))
+
+
+def fatigue_model(player_plays: DataFrame) -> DataFrame:
+    """How much each minute on court changes the log-odds of a made shot, with shooter,
+    distance and kind of shot held equal.
+
+    One row per term of the model with its ``std_error``, and one per shooter (term
+    ``player``) with the shooter's number of ``shots``.  Without shots there are no rows.
+    """
+    terms, players = logistic.fit(cut_lineage(shots_with_minutes(player_plays)), "player", FATIGUE_TERMS)
+    rows = [(row.term, None, int(players["n"].sum()), float(row.coefficient), float(row.std_error)) for row in terms.itertuples()]
+    rows += [("player", row.player, int(row.n), float(row.coefficient), None) for row in players.itertuples()]
+    return player_plays.sparkSession.createDataFrame(
+        rows, "term string, player string, shots long, coefficient double, std_error double")
+
+
 # -- peak minutes -----------------------------------------------------------------
 
 def peak_minutes(player_plays: DataFrame) -> DataFrame:

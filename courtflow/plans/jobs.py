@@ -384,6 +384,11 @@ def shot_difficulty_fatigue(spark: SparkSession, root: str) -> DataFrame:
     return shooting.shot_difficulty_fatigue(pipeline(spark, root).player_plays)
 
 
+def fatigue_model(spark: SparkSession, root: str) -> DataFrame:
+    """What each minute on court does to the chance to make a shot, all else equal."""
+    return shooting.fatigue_model(pipeline(spark, root).player_plays)
+
+
 def resolve_players(spark: SparkSession, root: str) -> DataFrame:
     """The dictionary id of every player name and team in the feed."""
     return nm.resolve_players(tables.read_play_by_play(spark, root), tables.read_players(spark, root))
