@@ -38,7 +38,8 @@ BLOCK = 2000                   # vectors of a block where all are compared
 
 
 def _unit(vectors: pa.Array) -> np.ndarray:
-    rows = np.array(vectors.to_pylist(), dtype=np.float64)
+    values = vectors.flatten().to_numpy(zero_copy_only=False)
+    rows = values.reshape(len(vectors), len(values) // max(len(vectors), 1))
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
@@ -59,7 +60,12 @@ def prune(near: np.ndarray, vectors: np.ndarray, node: int) -> list[int]:
 
 
 def build_graph(vectors: np.ndarray) -> list[list[int]]:
-    """Pruned neighbour lists of one shard, made mutual so that every node is reachable."""
+    """Pruned neighbour lists of one shard, made mutual so that every node is reachable.
+
+    A vector that very many others name as their neighbour links back to the nearest
+    of them only; each further one is linked from one that is nearer, so that lists
+    stay short and nothing gets lost.
+    """
     lists: list[list[int]] = [[] for _ in vectors]
     n = min(CANDIDATES, len(vectors) - 1)
     if n < 1:
@@ -72,9 +78,16 @@ def build_graph(vectors: np.ndarray) -> list[list[int]]:
         for i, row in enumerate(np.take_along_axis(near, order, axis=1)):
             lists[start + i] = prune(row, vectors, start + i)
     mutual = [set(row) for row in lists]
+    named_by: list[list[int]] = [[] for _ in vectors]
     for i, row in enumerate(lists):
         for j in row:
-            mutual[j].add(i)
+            named_by[j].append(i)
+    for j, back in enumerate(named_by):
+        if len(back) > 2 * DEGREE:
+            back = np.array(back)[np.argsort(-vectors[back] @ vectors[j], kind="stable")].tolist()
+        mutual[j].update(back[:2 * DEGREE])
+        for place, i in enumerate(back[2 * DEGREE:]):
+            mutual[back[place // 2]].add(i)
     return [sorted(row) for row in mutual]
 
 
@@ -86,8 +99,9 @@ def _padded(lists: list[list[int]], n: int) -> np.ndarray:
     return table
 
 
-def range_search(queries: np.ndarray, vectors: np.ndarray, table: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """(query number, vector number) of the vectors found within the range of each query."""
+def range_search(nodes: np.ndarray, vectors: np.ndarray, table: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """(place in ``nodes``, vector number) of the vectors found within the range of each node."""
+    queries = vectors[nodes]
     n, rows = len(vectors), np.arange(len(queries))
     padded = np.vstack([vectors, np.zeros(vectors.shape[1])])
     medoid = int(np.argmax(vectors @ vectors.mean(axis=0)))
@@ -112,11 +126,14 @@ def range_search(queries: np.ndarray, vectors: np.ndarray, table: np.ndarray, co
     # The range grows through vectors just outside it too, so that it is not cut in two.
     q, slot = np.nonzero(score >= cosine - MARGIN)
     inside = score[q, slot] >= cosine
-    front = q, beam[q, slot]
+    found = [(q[inside], beam[q, slot][inside])]
     reached = np.zeros_like(seen)
     reached[:, n] = True
-    reached[front] = True
-    found = [(q[inside], front[1][inside])]
+    reached[q, beam[q, slot]] = True
+    # It also grows from the node itself, in case the walk has ended elsewhere.
+    apart = np.flatnonzero(~reached[rows, nodes])
+    reached[apart, nodes[apart]] = True
+    front = np.append(q, apart), np.append(beam[q, slot], nodes[apart])
     while len(front[0]):
         q, node = np.repeat(front[0], table.shape[1]), table[front[1]].ravel()
         new = np.unique((q * (n + 1) + node)[~reached[q, node]])
@@ -208,7 +225,7 @@ def _search(cosine: float):
         own = np.flatnonzero(home)
         for start in range(0, len(own), 256):
             queries = own[start:start + 256]
-            q, node = range_search(vectors[queries], vectors, table, cosine)
+            q, node = range_search(queries, vectors, table, cosine)
             q = queries[q]
             q, node = q[q != node], node[q != node]
             links += np.bincount(q, weight[node], len(ids)).astype(np.int64)

@@ -28,3 +28,17 @@ def test_links_are_exact_when_the_search_keeps_missing_them(spark, monkeypatch):
     roots = embedding_neighbours.local_roots(len(vectors), *np.nonzero(near))
     assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {
         i: (near[i].sum(), roots[i]) for i in range(len(vectors))}
+
+
+def test_popular_vectors_keep_short_lists():
+    """One vector with thousands of near copies around it: lists stay short, all copies are found."""
+    rng = np.random.default_rng(8)
+    middle = rng.normal(size=32)
+    vectors = np.vstack([middle, middle + 0.1 * rng.normal(size=(3000, 32)), rng.normal(size=(500, 32))])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    lists = embedding_neighbours.build_graph(vectors)
+    assert max(map(len, lists)) < 10 * embedding_neighbours.DEGREE
+    nodes = np.array([0, 5, 3100])
+    near, found = embedding_neighbours.range_search(nodes, vectors, embedding_neighbours._padded(lists, len(vectors)), 0.98)
+    expected = (vectors[nodes] @ vectors.T >= 0.98).sum(axis=1)
+    assert (np.bincount(near, minlength=3) >= 0.99 * expected).all() and expected[0] > 2500 and len(found) == len(set(zip(near, found)))
