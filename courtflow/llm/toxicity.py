@@ -7,8 +7,8 @@ score is the difference of the log-likelihoods per word.  A text is as toxic
 as its most toxic passage; a logistic curve, fitted on labelled texts that the
 models have not counted, turns that into a probability.
 
-The models are fitted on a bounded sample of labelled texts (``SAMPLE`` per
-class), which bounds their size too.  Scoring reads whole texts.
+The models count every labelled text, and scoring reads whole texts.  Only
+expressions that occur more than once in a class are kept in the models.
 """
 
 from __future__ import annotations
@@ -25,11 +25,11 @@ from courtflow.llm.storage import stored
 from courtflow.llm.text_arrays import LOWER, NOT_ALPHANUMERIC, group_starts, slices, span_hashes, word_spans
 from courtflow.sources.tables import table_path
 
-SAMPLE = 8000                  # labelled texts per class
 DISCOUNT = 1                   # leaves what was seen once wholly to the backoff
 BACKOFF_COUNT = 1              # occurrences that the backoff gives a word which the other class never uses
 BACKOFF_WEIGHT = 100           # occurrences a context needs to speak as loud as the backoff
 PASSAGE = 1                    # words; toxic expressions are short
+BROADCAST_LABELS = 2_000_000   # up to so many labels go to the texts; above that, both are shuffled
 
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -69,15 +69,17 @@ def train(labelled: DataFrame) -> dict[str, np.ndarray]:
     Pairs count once per different text, so that a fixed phrase is learned; words count
     once per distinct word before them, so that copied passages weigh no more than one.
     """
-    pairs = (labelled.select("text", "toxic").distinct().mapInArrow(_count_pairs, "before long, word long, toxic int")
-             .groupBy("before", "word").agg(F.sum("toxic").cast("int").alias("t1"), F.sum(1 - F.col("toxic")).cast("int").alias("t0"))
-             .transform(stored))
-    contexts = pairs.groupBy("word").agg(F.count_if(F.col("t1") > 0).cast("int").alias("t1"), F.count_if(F.col("t0") > 0).cast("int").alias("t0"))
+    # Dealt out by word, pairs and words are both counted after one shuffle.
+    pairs = (labelled.select("text", "toxic").distinct().mapInArrow(_count_pairs, "before long, word long, toxic int").repartition("word")
+             .groupBy("before", "word").agg(F.sum("toxic").cast("int").alias("t1"), F.sum(1 - F.col("toxic")).cast("int").alias("t0")))
     # Discounting leaves nothing of the others, so they need not reach the driver.
     enough = F.greatest("t0", "t1") > DISCOUNT
+    contexts = (pairs.groupBy("word")
+                .agg(F.count_if(F.col("t1") > 0).cast("int").alias("t1"), F.count_if(F.col("t0") > 0).cast("int").alias("t0"),
+                     F.collect_list(F.when(enough, F.struct("before", "t1", "t0"))).alias("pairs")).transform(stored))
     totals = contexts.agg(F.count(F.lit(1)).alias("words"), F.sum("t0").alias("t0"), F.sum("t1").alias("t1")).first()
-    known = contexts.where(enough).orderBy("word").toArrow()
-    table = pairs.where(enough).toArrow()
+    known = contexts.where(enough).select("word", "t0", "t1").orderBy("word").toArrow()
+    table = contexts.select("word", F.inline("pairs")).toArrow()
     words = known["word"].to_numpy()
     before, word = (_find(words, table[c].to_numpy()) for c in ("before", "word"))
     inside = (before < len(words)) & (word < len(words))
@@ -153,17 +155,29 @@ def _score(docs: DataFrame, model, columns: tuple[str, ...]) -> DataFrame:
     return docs.select("text", *columns).mapInArrow(run, f"{kinds}, whole double, passage double")
 
 
-def _sample(rows: DataFrame, size: int) -> tuple[DataFrame, float]:
-    """About ``size`` rows of each class (all of a smaller class), chosen by a
-    hash of the id, and by how much that shifts the log odds of the toxic class."""
-    found = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
-    toxic, ordinary = (min(1.0, size / max(found.get(label, 0), 1)) for label in (1, 0))
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6
-    return rows.where(draw < F.when(F.col("toxic") == 1, toxic).otherwise(ordinary)), float(np.log(toxic / ordinary))
+def _fit_curve(seen: DataFrame, penalty: float = 1e-3, rounds: int = 30) -> np.ndarray | None:
+    """:func:`fit_logistic` of ``toxic`` on ``whole`` and ``passage``, each step summed on
+    the cluster; None without texts of both classes."""
+    terms = [F.col("whole"), F.col("passage"), F.lit(1.0)]
+    pairs = [(j, k) for j in range(3) for k in range(j + 1)]
+    weights, curve = np.zeros(3), np.zeros((3, 3))
+    for _ in range(rounds):
+        logit = sum(F.lit(float(w)) * term for w, term in zip(weights, terms))
+        p = 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), logit))))
+        n, toxic, *sums = seen.agg(F.count(F.lit(1)), F.sum("toxic"), *[F.sum((p - F.col("toxic")) * term) for term in terms],
+                                   *[F.sum(p * (1 - p) * terms[j] * terms[k]) for j, k in pairs]).first()
+        if not 0 < (toxic or 0) < n:
+            return None
+        for (j, k), value in zip(pairs, sums[3:]):
+            curve[j, k] = curve[k, j] = value
+        step = np.linalg.solve(curve + (penalty * n + 1e-9) * np.eye(3), np.array(sums[:3]) + penalty * n * np.append(weights[:-1], 0))
+        weights = weights - step
+        if np.abs(step).max() < 1e-9:
+            break
+    return weights
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, examples: DataFrame | None = None,
-                   sample: int = SAMPLE) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, examples: DataFrame | None = None) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``): ``score`` (0 to 1) and
     ``predicted`` (1 from a score of 0.5 on).
 
@@ -172,18 +186,16 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, examples: DataFrame | Non
     score of a text without evidence.  Without labels of both classes every
     score is 0.
     """
-    chosen, shift = _sample(labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int")), sample)
-    # The sample bounds the labels to about two times ``sample`` rows, so the texts stay where they are.
-    rows = ((docs if examples is None else examples).select("doc_id", "text")
-            .join(F.broadcast(chosen), "doc_id").transform(stored))
+    known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int"))
+    if known.count() <= BROADCAST_LABELS:
+        known = F.broadcast(known)
+    rows = (docs if examples is None else examples).select("doc_id", "text").join(known, "doc_id")
     fold = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(4)) == 0
     model = docs.sparkSession.sparkContext.broadcast(train(rows.where(~fold)))
-    seen = _score(rows.where(fold), model, ("toxic",)).toPandas()
-    if seen["toxic"].nunique() < 2:
+    weights = _fit_curve(stored(_score(rows.where(fold), model, ("toxic",))))
+    if weights is None:
         return docs.select("doc_id", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
-    weights = fit_logistic(seen[["whole", "passage"]].to_numpy(), seen["toxic"].to_numpy())
-    # Undo what sampling the classes apart did to their odds.
-    logit = float(weights[0]) * F.col("whole") + float(weights[1]) * F.col("passage") + float(weights[2] - shift)
+    logit = float(weights[0]) * F.col("whole") + float(weights[1]) * F.col("passage") + float(weights[2])
     score = 1 / (1 + F.exp(-logit))
     return (_score(docs, model, ("doc_id",)).select("doc_id", score.alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))

@@ -77,3 +77,20 @@ def test_rare_words_and_fixed_phrases_are_learned(spark):
     assert found[5000] > 0.9 > 0.5 > found[5001] and found[5002] < 0.5
     right = [(found[i] >= 0.5) == toxic for i, (_, toxic) in enumerate(texts)]
     assert np.mean(right) > 0.9
+
+
+def test_every_labelled_text_is_learned_from(spark, monkeypatch):
+    docs = spark.range(20_000).selectExpr("id doc_id", "concat('word', id % 50, if(id % 2 = 0, ' fine', ' foul')) text", "cast(id % 2 as int) toxic")
+    counted, train = [], toxicity.train
+    monkeypatch.setattr(toxicity, "train", lambda labelled: counted.append(labelled.count()) or train(labelled))
+    monkeypatch.setattr(toxicity, "_fit_curve", lambda seen, fit=toxicity._fit_curve: counted.append(seen.count()) or fit(seen), raising=False)
+    toxicity.score_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    assert sum(counted) == 20_000
+
+
+def test_curve_equals_the_local_fit(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(300, 2))
+    y = (x[:, 0] + rng.normal(size=300) > 0.5).astype(int)
+    seen = spark.createDataFrame([(*map(float, row), int(t)) for row, t in zip(x, y)], "whole double, passage double, toxic int")
+    assert toxicity._fit_curve(seen) == pytest.approx(toxicity.fit_logistic(x, y), abs=1e-6)
