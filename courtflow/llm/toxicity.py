@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtflow.llm.language_mixture import in_fold
@@ -59,52 +59,67 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The place of each key, or the place after the last for an unknown one."""
     at = np.searchsorted(sorted_keys, keys)
-    at[np.append(sorted_keys, -1)[at] != keys] = len(sorted_keys)
+    if len(sorted_keys):
+        at[sorted_keys[np.minimum(at, len(sorted_keys) - 1)] != keys] = len(sorted_keys)
     return at
 
 
+def _sorted_columns(rows: DataFrame, key: str, *values: str) -> list[np.ndarray]:
+    """The columns of ``rows`` as arrays in the order of ``key``."""
+    table = rows.select(key, *values).toArrow()
+    order = np.argsort(table[key].to_numpy())
+    return [table[c].to_numpy()[order] for c in (key, *values)]
+
+
 def train(labelled: DataFrame) -> dict[str, np.ndarray]:
-    """Kneser-Ney counts of both classes from ``labelled`` (``text``, ``toxic``).
+    """Kneser-Ney model of both classes from ``labelled`` (``text``, ``toxic``).
 
     Pairs count once per different text, so that a fixed phrase is learned; words count
     once per distinct word before them, so that copied passages weigh no more than one.
+
+    Scores need only the log-likelihood difference of the classes.  It is worked out
+    on the cluster, so that one number per known pair and two per known word reach the driver: a
+    pair that is not known has the difference of its word plus that of its context.
     """
     # Dealt out by word, pairs and words are both counted after one shuffle.
     pairs = (labelled.select("text", "toxic").distinct().mapInArrow(_count_pairs, "before long, word long, toxic int").repartition("word")
              .groupBy("before", "word").agg(F.sum("toxic").cast("int").alias("t1"), F.sum(1 - F.col("toxic")).cast("int").alias("t0")))
-    # Discounting leaves nothing of the others, so they need not reach the driver.
+    # Discounting leaves nothing of the others, so they are not part of the model.  A pair is
+    # known by one number of both words, which have 63 bits each.
     enough = F.greatest("t0", "t1") > DISCOUNT
     contexts = (pairs.groupBy("word")
                 .agg(F.count_if(F.col("t1") > 0).cast("int").alias("t1"), F.count_if(F.col("t0") > 0).cast("int").alias("t0"),
                      F.collect_list(F.when(enough, F.struct("before", "t1", "t0"))).alias("pairs")).transform(stored))
-    totals = contexts.agg(F.count(F.lit(1)).alias("words"), F.sum("t0").alias("t0"), F.sum("t1").alias("t1")).first()
-    known = contexts.where(enough).select("word", "t0", "t1").orderBy("word").toArrow()
-    table = contexts.select("word", F.inline("pairs")).toArrow()
-    words = known["word"].to_numpy()
-    before, word = (_find(words, table[c].to_numpy()) for c in ("before", "word"))
-    inside = (before < len(words)) & (word < len(words))
-    key = (before * (len(words) + 1) + word)[inside]
-    order = np.argsort(key)
+    classes = ("t0", "t1")
+    totals = contexts.agg(F.count(F.lit(1)).alias("words"), *[F.sum(c).alias(c) for c in classes],
+                          *[F.sum(F.greatest(F.col(c) - DISCOUNT, F.lit(0))).alias(f"left_{c}") for c in classes]).first()
     # Counts are scaled to the class with less text.  The shared count of an expression is
     # that of the class that uses it less, so what only one class uses is rare in the backoff.
-    size = {name: max(totals[name] or 0, 1) for name in ("t0", "t1")}
+    size = {c: max(totals[c] or 0, 1) for c in classes}
     less = min(size.values())
-    words_seen = {name: np.append(known[name].to_numpy(), 0) * (less / size[name]) for name in size}
-    pairs_seen = {name: table[name].to_numpy()[inside][order] * (less / size[name]) for name in size}
-    shared_words, shared_pairs = (BACKOFF_COUNT * (np.minimum(*seen.values()) + 1) for seen in (words_seen, pairs_seen))
-    discount = {name: DISCOUNT * less / size[name] for name in size}
-    model = {"words": words, "pairs": key[order]}
-    for name in size:
-        left = np.maximum(words_seen[name] - discount[name], 0)
-        model[f"word-{name}"] = (left + shared_words) / (left.sum() + BACKOFF_COUNT * (less + totals["words"]))
+    scale = {c: less / size[c] for c in classes}
+    left = {c: F.greatest(F.col(c) - DISCOUNT, F.lit(0)) * scale[c] for c in classes}
+    shared = BACKOFF_COUNT * (F.least(*[F.col(c) * scale[c] for c in classes]) + 1)
+    whole = {c: (totals[f"left_{c}"] or 0) * scale[c] + BACKOFF_COUNT * (less + totals["words"]) for c in classes}
+    words = contexts.where(enough).withColumns({f"word_{c}": (left[c] + shared) / whole[c] for c in classes})
     # A pair's shared count is split between the classes as its second word is.
-    before, word = before[inside][order], word[inside][order]
-    both = model["word-t0"] + model["word-t1"]
-    for name in size:
-        left = np.maximum(pairs_seen[name] - discount[name], 0) + shared_pairs * 2 * (model[f"word-{name}"] / both)[word]
-        share = left / (np.bincount(before, left, len(words) + 1) + words_seen[name] + BACKOFF_WEIGHT)[before]
-        model[f"pair-{name}"] = np.append(share, 0)
-        model[f"keep-{name}"] = 1 - np.bincount(before, share, len(words) + 1)
+    both = F.col("word_t0") + F.col("word_t1")
+    before = words.select(F.col("word").alias("before"), *[(F.col(c) * scale[c] + BACKOFF_WEIGHT).alias(f"rest_{c}") for c in classes])
+    context = Window.partitionBy("before")
+    known = (words.select("word", "word_t0", "word_t1", F.inline("pairs")).join(before, "before")
+             .withColumns({f"pair_{c}": left[c] + shared * 2 * F.col(f"word_{c}") / both for c in classes})
+             .withColumns({f"all_{c}": F.sum(f"pair_{c}").over(context) + F.col(f"rest_{c}") for c in classes}))
+    chance = {c: (F.col(f"pair_{c}") + F.col(f"rest_{c}") * F.col(f"word_{c}")) / F.col(f"all_{c}") for c in classes}
+    kept = {c: F.col(f"rest_{c}") / F.col(f"all_{c}") for c in classes}
+    known = known.select("before", F.col("before").bitwiseXOR(F.shiftleft("word", 1)).alias("pair"),
+                         F.log(chance["t1"] / chance["t0"]).alias("difference"), F.log(kept["t1"] / kept["t0"]).alias("context")).transform(stored)
+    words = (words.select("word", F.log(F.col("word_t1") / F.col("word_t0")).alias("difference"))
+             .join(known.groupBy(F.col("before").alias("word")).agg(F.max("context").alias("context")), "word", "left").na.fill(0.0, ["context"]))
+    model = dict(zip(("words", "word", "context"), _sorted_columns(words, "word", "difference", "context")))
+    model |= dict(zip(("pairs", "pair"), _sorted_columns(known, "pair", "difference")))
+    # The last place is that of unknown words.
+    model["word"] = np.append(model["word"], np.log(whole["t0"] / whole["t1"]))
+    model["context"] = np.append(model["context"], 0.0)
     return model
 
 
@@ -116,11 +131,11 @@ def passage_scores(data: np.ndarray, offsets: np.ndarray, model: dict[str, np.nd
     out = np.zeros((n, 2))
     if not len(words):
         return out
-    context, word = _find(model["words"], before), _find(model["words"], words)
-    pair = _find(model["pairs"], context * (len(model["words"]) + 1) + word)
-    logs = [np.log(model[f"pair-{c}"][pair] + model[f"keep-{c}"][context] * model[f"word-{c}"][word])
-            for c in ("t0", "t1")]
-    running = np.concatenate([[0.0], np.cumsum((logs[1] - logs[0]).astype(np.float64))])
+    difference = model["context"][_find(model["words"], before)] + model["word"][_find(model["words"], words)]
+    pair = _find(model["pairs"], before ^ (words << 1))
+    known = pair < len(model["pairs"])
+    difference[known] = model["pair"][pair[known]]
+    running = np.concatenate([[0.0], np.cumsum(difference)])
     bounds = group_starts(of, n)
     filled = np.flatnonzero(np.diff(bounds))
     out[filled, 0] = (running[bounds[filled + 1]] - running[bounds[filled]]) / np.diff(bounds)[filled]

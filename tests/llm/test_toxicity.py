@@ -63,6 +63,12 @@ def test_model_equals_plain_counts(spark):
         assert whole == pytest.approx(np.mean(expected)) and worst == pytest.approx(max(expected)), text
 
 
+def test_model_holds_one_number_per_pair_and_two_per_word(spark):
+    model = toxicity.train(spark.createDataFrame(TEXTS, "text string, toxic int"))
+    pairs, words = len(model["pairs"]), len(model["words"])
+    assert pairs and words and sum(a.nbytes for a in model.values()) == 16 * pairs + 24 * words + 16
+
+
 def test_rare_words_and_fixed_phrases_are_learned(spark):
     """Every fortieth toxic text holds a rare word; others a phrase of ordinary words."""
     rng = np.random.default_rng(5)
