@@ -196,8 +196,9 @@ def touched_buckets(batch: DataFrame, buckets: int = EVENT_STORE_BUCKETS) -> lis
 
 
 def earliest_delivery(rows: DataFrame) -> DataFrame:
-    """Per (game, raw event number) the row with the smallest ``ingest_seq``."""
-    first = Window.partitionBy("game_id", "raw_event_no").orderBy("ingest_seq")
+    """Per (game, raw event number) the row with the smallest ``ingest_seq``.  The rows
+    have their game's bucket, so rows dealt out by bucket are not shuffled again."""
+    first = Window.partitionBy(BUCKET, "game_id", "raw_event_no").orderBy("ingest_seq")
     return rows.withColumn("_rn", F.row_number().over(first)).where("_rn = 1").drop("_rn")
 
 
@@ -211,7 +212,9 @@ def _absorb(spark: SparkSession, table: str, batch: DataFrame, snap: Snapshot, l
     parts = []
     if touched:
         current = snapshots.read(spark, table, EVENT_STORE, BUCKET, snap).where(F.col(BUCKET).isin(touched))
-        merged = earliest_delivery(current.unionByName(keyed))
+        # One task writes a bucket, as one file: the store's files do not multiply with its tasks.
+        # Twice as many partitions as buckets, so that few buckets share one.
+        merged = earliest_delivery(current.unionByName(keyed).repartition(2 * len(touched), BUCKET))
         parts = [Part(snapshots.write_part(merged, table, label, BUCKET), touched)]
     return snapshots.commit(spark, table, snap.replacing(parts, marks))
 

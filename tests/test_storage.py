@@ -166,3 +166,12 @@ def test_backfill_moves_games_whose_logs_come_late(spark, sf0001):
     storage.season_backfill(feed, logs.where("season < 2018"), table)
     late = storage.season_backfill(feed, logs, table)
     assert_same_rows(spark_rows(late), spark_rows(storage.season_backfill(feed, logs, fresh_table(spark, "all-logs"))))
+
+
+def test_event_store_has_one_file_per_bucket(spark, sf0001):
+    pbp = tables.read_play_by_play(spark, sf0001)
+    table = f"{jobs.work_root(spark)}/one-file-{uuid.uuid4().hex}"
+    storage.merge_batch(spark, table, pbp.repartition(8), 0, buckets=4)
+    stored = storage.read_event_store(spark, table)
+    assert len(stored.inputFiles()) == len(storage.touched_buckets(pbp, 4))
+    assert stored.count() == pbp.select("game_id", "raw_event_no").distinct().count()
