@@ -112,8 +112,9 @@ def fixed_partitioning(spark: SparkSession):
 
 # Compressed input bytes per partition of the per-game pipeline.  Exploding
 # plays into player rows multiplies the data about tenfold after the shuffle,
-# so partitions are sized from the input rather than merged adaptively.
-INPUT_BYTES_PER_PARTITION = 64 * 1024 * 1024
+# so partitions are sized from the input rather than merged adaptively.  The sorts and
+# windows over player rows hold 300 to 500 times these bytes in a task's memory.
+INPUT_BYTES_PER_PARTITION = 4 * 1024 * 1024
 
 
 def input_bytes(df) -> int:

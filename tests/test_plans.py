@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from courtflow import session
 from courtflow.plans import jobs
 
 PLANNED = ["attach_lineups", "player_stints", "minute_box_score", "on_court_minute_box_score",
@@ -66,3 +67,10 @@ def test_event_jobs_write_nothing_and_scan_only_their_columns(spark, odd_dir, na
     plan = plan_of(getattr(jobs, name)(spark, odd_dir))
     assert "ExistingRDD" not in plan, plan
     assert "event_ts" not in plan and "received_at" not in plan
+
+
+def test_partitions_of_a_large_feed_fit_a_task(spark, monkeypatch):
+    """Player rows need up to 500 times the memory of the scanned bytes; 2.5 GB is too much for a task."""
+    feed = 6 * 1024 ** 3
+    monkeypatch.setattr(session, "input_bytes", lambda df: feed)
+    assert 500 * feed / session.partitions_for(spark.range(1)) < 2.5 * 1024 ** 3
