@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from courtflow.operators import events as ev
 from courtflow.plans.pipeline import Pipeline, STORED_COLUMNS, stored_player_plays
+from courtflow.session import partitions_for
 from courtflow.sources import schemas, snapshots
 from courtflow.sources.snapshots import Part, Snapshot
 
@@ -189,6 +190,12 @@ def read_event_store(spark: SparkSession, table: str, buckets: Sequence[int] | N
     return rows.drop(BUCKET)
 
 
+def cleaned_store(spark: SparkSession, table: str, game_logs: DataFrame) -> DataFrame:
+    """The store as cleaned events, in partitions that grow in number with the store."""
+    rows = read_event_store(spark, table)
+    return ev.clean_events(rows, ev.resolve_games(game_logs), partitions_for(rows))
+
+
 def touched_buckets(batch: DataFrame, buckets: int = EVENT_STORE_BUCKETS) -> list[int]:
     """Hash buckets of the games in ``batch`` (at most ``buckets`` values)."""
     rows = batch.select(bucket_of(F.col("game_id"), buckets).alias(BUCKET)).distinct().collect()
@@ -283,4 +290,4 @@ def event_store_merge(play_by_play: DataFrame, game_logs: DataFrame, table: str,
         batch = batch_rows(play_by_play, lo, hi)
         absorbed += batch.count()
         snap = _absorb(spark, table, batch, snap, "received", buckets, {"absorbed_to": hi, "absorbed_rows": absorbed})
-    return ev.clean_events(read_event_store(spark, table), ev.resolve_games(game_logs))
+    return cleaned_store(spark, table, game_logs)

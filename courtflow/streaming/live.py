@@ -71,7 +71,7 @@ def clean_events_stream(feed: DataFrame, game_logs: DataFrame, store: str,
         storage.merge_batch(spark, store, batch, batch_id)
 
     _run(feed, upsert, checkpoint, "live_clean_events")
-    return ev.clean_events(storage.read_event_store(spark, store), ev.resolve_games(game_logs))
+    return storage.cleaned_store(spark, store, game_logs)
 
 
 # -- lineups on court ----------------------------------------------------------------

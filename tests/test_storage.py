@@ -9,6 +9,7 @@ import pytest
 from conftest import assert_same_rows, spark_rows
 from pyspark.sql import functions as F
 
+from courtflow import session
 from courtflow.operators import analysis
 from courtflow.plans import jobs, storage
 from courtflow.sources import snapshots, tables
@@ -175,3 +176,11 @@ def test_event_store_has_one_file_per_bucket(spark, sf0001):
     stored = storage.read_event_store(spark, table)
     assert len(stored.inputFiles()) == len(storage.touched_buckets(pbp, 4))
     assert stored.count() == pbp.select("game_id", "raw_event_no").distinct().count()
+
+
+def test_large_event_store_is_cleaned_in_many_partitions(spark, sf0001, monkeypatch):
+    table = f"{jobs.work_root(spark)}/large-{uuid.uuid4().hex}"
+    storage.merge_batch(spark, table, tables.read_play_by_play(spark, sf0001), 0, buckets=4)
+    monkeypatch.setattr(session, "input_bytes", lambda df: 97 * session.INPUT_BYTES_PER_PARTITION)
+    cleaned = storage.cleaned_store(spark, table, tables.read_game_logs(spark, sf0001))
+    assert ", 97)" in cleaned._jdf.queryExecution().executedPlan().toString()
