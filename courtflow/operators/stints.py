@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtflow.functions.columns import minute_bucket, minute_bucket_uniform
+from courtflow.functions.pandas_steps import stints_on_court
 
 _RUN = Window.unboundedPreceding, Window.currentRow
 
@@ -78,30 +79,44 @@ def explode_players(plays: DataFrame) -> DataFrame:
 
     Every other column of the play is carried along, so per-play values
     (flags, clock, lineup run) are computed once before the tenfold growth.
+    Plays from :func:`with_player_stints` give each player's stint as well.
     """
+    if "on_court" in plays.columns:
+        return plays.select("*", F.inline("on_court")).drop("on_court")
     tagged = F.concat(
         F.transform("lineup_home", lambda p: F.struct(F.lit("Home").alias("side"), p.alias("player"))),
         F.transform("lineup_away", lambda p: F.struct(F.lit("Away").alias("side"), p.alias("player"))))
     return plays.select("*", F.inline(tagged))
 
 
-def with_player_stints(player_plays: DataFrame) -> DataFrame:
-    """Stints of consecutive plays on court per (game, player) with their timing.
+ON_COURT = ("array<struct<side:string,player:string,player_subbed:boolean,stint:bigint,"
+            "time_at_start:bigint,time_at_end:bigint>>")
 
-    A gap in ``play_no`` starts a new stint; stints run across period breaks.
-    A stint ends at its last play, so its length is a lower bound.  A name on
-    both sides of one game is one player, Home rows ordered first.
+
+def with_player_stints(plays: DataFrame) -> DataFrame:
+    """``on_court``: the players on court at each play with their stint and its timing.
+
+    A stint is a run of consecutive plays of one (game, player).  A gap in
+    ``play_no`` starts a new one; stints run across period breaks.  A stint ends
+    at its last play, so its length is a lower bound.  A name on both sides of one
+    game is one player, Home first.
+
+    Stints are found on the plays, a tenth of the player rows, so no player row is
+    ever sorted.  The window brings each game's plays together in order.
     """
-    side_rank = F.when(F.col("side") == "Home", 0).otherwise(1)
-    order = Window.partitionBy("game_id", "player").orderBy("play_no", side_rank)
-    stint = Window.partitionBy("game_id", "player", "stint")
-    subbed = F.coalesce(F.col("play_no") != F.lag("play_no").over(order) + 1, F.lit(False))
+    first = F.lag("event_no").over(Window.partitionBy("game_id").orderBy("event_no")).isNull()
+    # A play's stints depend on the plays before and after it, so no filter may move below this
+    # step; Spark keeps filters above columns that are not deterministic.
+    stints = F.arrow_udf(stints_on_court, ON_COURT).asNondeterministic()
+    return (plays.withColumn("_first", first)
+            .withColumn("on_court", stints("_first", "play_no", "game_secs", F.size("lineup_home"),
+                                           F.concat("lineup_home", "lineup_away")))
+            .drop("_first"))
+
+
+def with_stint_times(player_plays: DataFrame) -> DataFrame:
+    """Length of each player row's stint and the time since it began."""
     return (player_plays
-            .withColumn("player_subbed", subbed)
-            .withColumn("stint", 1 + F.sum(F.col("player_subbed").cast("long"))
-                        .over(order.rowsBetween(*_RUN)))
-            .withColumns({"time_at_start": F.min("game_secs").over(stint),
-                          "time_at_end": F.max("game_secs").over(stint)})
             .withColumn("time_stint_secs", F.col("time_at_end") - F.col("time_at_start"))
             .withColumn("time_stint_mins", F.col("time_stint_secs") / F.lit(60.0))
             .withColumn("time_since_start", F.col("game_secs") - F.col("time_at_start")))

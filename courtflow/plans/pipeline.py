@@ -132,7 +132,7 @@ class Pipeline:
 
     @cached_property
     def player_plays(self) -> DataFrame:
-        df = st.with_player_stints(st.explode_players(self.plays))
+        df = st.with_stint_times(st.explode_players(st.with_player_stints(self.plays)))
         return st.with_minute_buckets(df, uniform=self.uniform_minutes)
 
 
