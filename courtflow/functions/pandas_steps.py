@@ -14,8 +14,6 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql.streaming.state import GroupState
 
@@ -50,62 +48,6 @@ def update_score(key: tuple, batches: Iterator[pd.DataFrame],
                         "away_points": [int(merged["shot_away"].sum())]})
 
 
-def _stints(plays: pa.Table) -> pa.Array:
-    """The players on court at each play of some whole games, with their stints."""
-    first, play_no, secs, n_home, names = (plays.column(i).combine_chunks() for i in range(5))
-    counts = names.value_lengths().to_numpy(zero_copy_only=False)
-    ends = np.cumsum(counts)
-    players = names.flatten()
-    play = np.repeat(np.arange(len(counts)), counts)
-    home = np.arange(len(players)) - np.repeat(ends - counts, counts) < n_home.to_numpy()[play]
-    # Rows of one player in one game come together and keep their order.
-    codes = pc.dictionary_encode(players, null_encoding="encode").indices.to_numpy().astype(np.int64)
-    game = np.cumsum(first.to_numpy(zero_copy_only=False))[play]
-    key = game * (codes.max(initial=0) + 1) + codes
-    order = np.argsort(key, kind="stable")
-    number = play_no.to_numpy()[play][order]
-    fresh = np.diff(key[order], prepend=-1) != 0
-    subbed = ~fresh & (np.diff(number, prepend=0) != 1)
-    begins = np.flatnonzero(fresh | subbed)
-    sizes = np.diff(begins, append=len(order))
-    since = np.cumsum(subbed)
-    stint = 1 + since - np.repeat(since[fresh], np.diff(np.flatnonzero(fresh), append=len(order)))
-    times = []
-    for ends_of, nothing in ((np.minimum, np.iinfo(np.int64).max), (np.maximum, np.iinfo(np.int64).min)):
-        filled = pc.fill_null(secs, int(nothing)).to_numpy()[play][order]
-        times.append(np.repeat(ends_of.reduceat(filled, begins), sizes) if len(begins) else filled)
-    unknown = times[0] > times[1]
-    back = np.empty_like(order)
-    back[order] = np.arange(len(order))
-    on_court = pa.StructArray.from_arrays(
-        [pa.array(["Away", "Home"]).take(pa.array(home.astype(np.int8))), players, pa.array(subbed[back]), pa.array(stint[back]),
-         *(pa.array(time[back], mask=unknown[back]) for time in times)],
-        ["side", "player", "player_subbed", "stint", "time_at_start", "time_at_end"])
-    return pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), on_court)
-
-
-def stints_on_court(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-    """Per play the players on court with their stints, for plays that come game by
-    game in order.
-
-    Columns: whether the play is its game's first, its number, its time, how many of
-    the names are the home side's, and the names.  A game may go on in the next
-    batch, so the last one of a batch waits until another begins.
-    """
-    waiting = []
-    for columns in batches:
-        plays = pa.table(list(columns), names=["first", "play_no", "secs", "n_home", "names"])
-        starts = np.flatnonzero(plays.column("first").to_numpy())
-        if len(starts):
-            whole = pa.concat_tables([*waiting, plays.slice(0, starts[-1])])
-            if len(whole):
-                yield _stints(whole)
-            waiting, plays = [], plays.slice(starts[-1])
-        waiting.append(plays)
-    if waiting:
-        yield _stints(pa.concat_tables(waiting))
-
-
 def _beta_fraction(a: float, b: float, x: float) -> float:
     """Continued fraction of the regularised incomplete beta function (Lentz)."""
     tiny = 1e-300
