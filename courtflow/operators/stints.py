@@ -113,6 +113,22 @@ def with_minute_buckets(player_plays: DataFrame, uniform: bool = False) -> DataF
     return player_plays.withColumn("minute_cat", bucket("time_since_start"))
 
 
+ACTION_COLUMNS = ("event_no", "player1", "minute_cat", "is_rebound", "is_2pt_made", "is_3pt_made", "is_ft_made")
+
+
+def stints_and_actions(player_plays: DataFrame) -> DataFrame:
+    """The player rows that time on court and a player's own output need: every play on
+    which the player acts, and one row for all other plays of a stint and side.
+
+    About one row per play is left of ten, so jobs that read player rows more than
+    once can keep these.  The number of plays in a stint is lost.
+    """
+    acts = F.col("player") == F.col("player1")
+    return (player_plays.select("game_id", "player", "side", "stint", "time_stint_secs",
+                                *[F.when(acts, F.col(c)).alias(c) for c in ACTION_COLUMNS])
+            .distinct())
+
+
 def player_minutes_played(player_plays: DataFrame) -> DataFrame:
     """Per (game, player, side): stints, summed stint seconds and plays."""
     per_stint = (player_plays.groupBy("game_id", "player", "side", "stint")

@@ -444,8 +444,9 @@ def points_forecast(spark: SparkSession, root: str) -> DataFrame:
     time on court; the log tells the error beside that of a constant forecast."""
     *earlier, latest = played_seasons(spark, root) or [None]
     p = pipeline(spark, root)
-    time = st.player_minutes_played(p.player_plays).groupBy("player", "game_id").agg(F.sum("stint_secs").alias("stint_secs"))
-    totals = an.player_game_totals(an.minute_box_score(p.player_plays, an.ACTOR)).select("player", "game_id", "points")
+    rows = cut_lineage(st.stints_and_actions(p.player_plays))
+    time = st.player_minutes_played(rows).groupBy("player", "game_id").agg(F.sum("stint_secs").alias("stint_secs"))
+    totals = an.player_game_totals(an.minute_box_score(rows, an.ACTOR)).select("player", "game_id", "points")
     games = cut_lineage(time.join(totals, ["player", "game_id"], "left").na.fill(0, ["points"])
                         .join(p.games.select("game_id", "season"), "game_id"))
     past = games.where(F.col("season").isin(earlier))

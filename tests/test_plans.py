@@ -9,6 +9,7 @@ import pytest
 
 from courtflow import session
 from courtflow.plans import jobs
+from courtflow.sources.store import cut_lineage
 
 PLANNED = ["attach_lineups", "player_stints", "minute_box_score", "on_court_minute_box_score",
            "stint_minute_profile", "game_minute_profile", "lineup_stint_scoring",
@@ -74,3 +75,11 @@ def test_partitions_of_a_large_feed_fit_a_task(spark, monkeypatch):
     feed = 6 * 1024 ** 3
     monkeypatch.setattr(session, "input_bytes", lambda df: feed)
     assert 500 * feed / session.partitions_for(spark.range(1)) < 2.5 * 1024 ** 3
+
+
+@pytest.mark.parametrize("name", ["points_forecast"])
+def test_player_rows_are_built_once(spark, odd_dir, monkeypatch, name):
+    plans = []
+    monkeypatch.setattr(jobs, "cut_lineage", lambda df: plans.append(plan_of(df)) or cut_lineage(df))
+    plans.append(plan_of(getattr(jobs, name)(spark, odd_dir)))
+    assert sum(plan.count("Generate inline(concat(transform(lineup_home") for plan in plans) == 1

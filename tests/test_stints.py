@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from courtflow.operators import analysis as an
 from courtflow.operators import stints as st
 
 # (game_id, event_no, play_no, game_secs, lineup_home, lineup_away); event 3 of game 1 was reported late.
@@ -32,3 +35,14 @@ def test_stints_and_their_times(spark):
 
 def test_a_filter_on_plays_leaves_stints_as_they_are(spark):
     assert _rows(_player_plays(spark).where("play_no >= 3")) == [r for r in ROWS if r[1] >= 3]
+
+
+def test_stints_and_actions_give_the_same_time_and_output(spark):
+    made = {f"is_{shot}_made": F.lit(1) for shot in an.SHOTS}
+    rows = st.with_minute_buckets(_player_plays(spark)).withColumns(
+        {"player1": F.when(F.col("play_no") != 3, "b"), "is_rebound": F.lit(1), **made})
+    kept = st.stints_and_actions(rows)
+    assert kept.count() < rows.count()
+    for result in (an.minute_box_score, lambda df: st.player_minutes_played(df).drop("plays")):
+        expected = sorted(map(str, result(rows).collect()))
+        assert expected and sorted(map(str, result(kept).collect())) == expected
