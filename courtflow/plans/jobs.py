@@ -408,8 +408,9 @@ def possession_ratings(spark: SparkSession, root: str) -> DataFrame:
 def rest_effect(spark: SparkSession, root: str) -> DataFrame:
     """Each player's playing time, scoring and shooting by days of rest."""
     p = pipeline(spark, root)
-    totals = an.player_game_totals(an.minute_box_score(p.player_plays, an.ACTOR))
-    return sn.rest_effect(st.player_minutes_played(p.player_plays), totals, tables.read_game_logs(spark, root), p.games)
+    rows = cut_lineage(st.stints_and_actions(p.player_plays))
+    totals = an.player_game_totals(an.minute_box_score(rows, an.ACTOR))
+    return sn.rest_effect(st.player_minutes_played(rows), totals, tables.read_game_logs(spark, root), p.games)
 
 
 def printed_totals_audit(spark: SparkSession, root: str) -> DataFrame:

@@ -77,7 +77,7 @@ def test_partitions_of_a_large_feed_fit_a_task(spark, monkeypatch):
     assert 500 * feed / session.partitions_for(spark.range(1)) < 2.5 * 1024 ** 3
 
 
-@pytest.mark.parametrize("name", ["points_forecast"])
+@pytest.mark.parametrize("name", ["rest_effect", "points_forecast"])
 def test_player_rows_are_built_once(spark, odd_dir, monkeypatch, name):
     plans = []
     monkeypatch.setattr(jobs, "cut_lineage", lambda df: plans.append(plan_of(df)) or cut_lineage(df))
